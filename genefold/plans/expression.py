@@ -25,6 +25,7 @@ from genefold.operators.matrix import (
     row_zscores,
 )
 from genefold.operators.ranking import first_n_per_key, rows_at_max
+from genefold.sources.sinks import replace_table
 from genefold.sources.tables import Tables
 
 TOP_GENES = 50
@@ -226,6 +227,21 @@ def approx_medians(cells: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFra
     )
 
 
+def write_cells(counts: DataFrame, samples: DataFrame, out: str) -> None:
+    """Valid cells partitioned by experiment to ``<out>/cells``; rejects with a reason to ``<out>/quarantine``."""
+    cells = valid_cells(counts, samples).select("experiment_id", "gene_id", "sample_id", "value")
+    replace_table(cells, f"{out}/cells", ["experiment_id"])
+    replace_table(rejected_cells(counts, samples), f"{out}/quarantine")
+
+
+def write_heatmap(table: DataFrame, path: str) -> None:
+    """The heatmap table, one folder per experiment, rows ordered by gene rank and column position."""
+    ordered = table.repartitionByRange("experiment_id", "gene_rank", "col_pos").sortWithinPartitions(
+        "experiment_id", "gene_rank", "col_pos"
+    )
+    ordered.write.mode("overwrite").partitionBy("experiment_id").parquet(path)
+
+
 # ---------------------------------------------------------------- jobs
 
 

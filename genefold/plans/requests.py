@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genefold.functions.text import is_gene_id, normalized_id
+from genefold.sources.sinks import replace_table, write_ordered_table
 from genefold.sources.tables import Tables
 
 # Id prefix routing rules, in priority order: prefix, mart dataset, organism.
@@ -143,6 +144,18 @@ def interaction_pair_counts(interactions: DataFrame) -> DataFrame:
     )
 
 
+def write_request_lists(validated: DataFrame, out: str) -> None:
+    """Invalid requests to ``<out>/quarantine``; valid ones as each run's ordered key list in ``<out>/keys``."""
+    replace_table(validated.where(~F.col("is_valid")), f"{out}/quarantine")
+    keys = validated.where("is_valid").select("run_id", "pos", "request_id", "normalized_id", "first_pos")
+    write_ordered_table(keys, f"{out}/keys", ["run_id", "pos", "request_id"])
+
+
+def write_genes(genes: DataFrame, path: str) -> None:
+    """Replace the stored genes table."""
+    replace_table(genes.select("run_id", "pos", *GENE_COLUMNS), path)
+
+
 # ---------------------------------------------------------------- jobs
 
 

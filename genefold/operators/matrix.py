@@ -48,11 +48,10 @@ def low_median(cells: DataFrame, keys: Sequence[str], value: str, out: str) -> D
     )
     k = F.floor(F.col("_n") / 2)
     even = (F.col("_n") % 2) == 0
-    pick = F.when(even, F.col("_i") == k).otherwise((F.col("_i") == k) | (F.col("_i") == k + 1))
+    pick = F.when(even, F.col("_i") == k).otherwise((k >= 1) & ((F.col("_i") == k) | (F.col("_i") == k + 1)))
     return (
-        ranked.where(pick)
-        .groupBy(*keys)
-        .agg(F.avg(value).alias(out), F.max("_n").alias("_n"))
+        ranked.groupBy(*keys)
+        .agg(F.avg(F.when(pick, F.col(value))).alias(out), F.max("_n").alias("_n"))
         .select(*keys, F.col("_n").cast("bigint").alias("n"), out)
     )
 
@@ -86,7 +85,9 @@ def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
         out_sq.append((d * d).sum(axis=0))
         out_n.append(both.sum(axis=0))
     if not out_a:
-        return pd.DataFrame({"group_id": [], "a": [], "b": [], "sq": [], "shared": []})
+        return pd.DataFrame({"group_id": pd.Series([], dtype=object), "a": pd.Series([], dtype=object),
+                             "b": pd.Series([], dtype=object), "sq": pd.Series([], dtype="float64"),
+                             "shared": pd.Series([], dtype="int64")})
     return pd.DataFrame({
         "group_id": group,
         "a": np.concatenate(out_a),

@@ -146,8 +146,8 @@ def _gene_distance_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     ids, v = _dense(pdf, "gene_id", "sample_id")
     d = dense_distances(v)
     a, b = np.triu_indices(len(ids), 1)
-    return pd.DataFrame({"experiment_id": pdf["experiment_id"].iloc[0], "gene_a": ids[a], "gene_b": ids[b],
-                         "distance": d[a, b]})
+    return pd.DataFrame({"experiment_id": pdf["experiment_id"].iloc[0], "gene_a": ids[a].astype(object),
+                         "gene_b": ids[b].astype(object), "distance": d[a, b].astype("float64")})
 
 
 def _height_rows(axis_rows: str, axis_cols: str):
@@ -156,7 +156,7 @@ def _height_rows(axis_rows: str, axis_cols: str):
         merges = complete_linkage(dense_distances(v))
         return pd.DataFrame({"experiment_id": pdf["experiment_id"].iloc[0],
                              "step": np.arange(1, len(merges) + 1, dtype="int32"),
-                             "height": [h for _, _, h in merges]})
+                             "height": np.array([h for _, _, h in merges], dtype="float64")})
     return fn
 
 
@@ -167,7 +167,7 @@ def _order_rows(pdf: pd.DataFrame) -> pd.DataFrame:
         ids, v = _dense(pdf, rows, cols)
         merges = complete_linkage(dense_distances(v))
         order = leaf_order(merges, len(ids))
-        frames.append(pd.DataFrame({"experiment_id": exp, "axis": axis, "item_id": ids[order],
+        frames.append(pd.DataFrame({"experiment_id": exp, "axis": axis, "item_id": ids[order].astype(object),
                                     "leaf_pos": np.arange(1, len(order) + 1, dtype="int32")}))
     return pd.concat(frames, ignore_index=True)
 

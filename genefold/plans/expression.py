@@ -242,6 +242,25 @@ def write_heatmap(table: DataFrame, path: str) -> None:
     ordered.write.mode("overwrite").partitionBy("experiment_id").parquet(path)
 
 
+def write_wide_csv(wide: DataFrame, path: str) -> None:
+    """One R-style labelled CSV per experiment: a header of sample ids, then one labelled row per gene.
+
+    Values are the aligned counts (``NA`` for a missing cell); the header row is
+    built from the experiment's own sample list.
+    """
+    values = F.concat_ws(",", F.transform("values", lambda v: F.coalesce(v.cast("string"), F.lit("NA"))))
+    label = F.concat(F.lit('"'), F.regexp_replace("label", '"', '""'), F.lit('"'))
+    body = wide.select("experiment_id", F.lit(1).alias("_seq"), "gene_id", F.concat_ws(",", label, values).alias("line"))
+    names = F.transform("sample_ids", lambda s: F.concat(F.lit('"'), s, F.lit('"')))
+    head = wide.groupBy("experiment_id").agg(F.first("sample_ids").alias("sample_ids")).select(
+        "experiment_id", F.lit(0).alias("_seq"), F.lit(None).cast("string").alias("gene_id"),
+        F.concat_ws(",", F.lit('""'), F.array_join(names, ",")).alias("line"),
+    )
+    keys = ["experiment_id", "_seq", "gene_id"]
+    rows = body.unionByName(head).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows.select("experiment_id", "line").write.mode("overwrite").partitionBy("experiment_id").text(path)
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -81,3 +81,28 @@ def merge_current_payloads(spark: SparkSession, incoming: DataFrame, store: str)
     current = latest_payloads(spark.read.schema(schema).parquet(ledger_path))
     replace_table(current, f"{store}/current")
     return spark.read.parquet(f"{store}/current")
+
+
+def _quoted(c) -> F.Column:
+    return F.concat(F.lit('"'), F.regexp_replace(F.col(c) if isinstance(c, str) else c, '"', '""'), F.lit('"'))
+
+
+def labeled_csv_lines(wide: DataFrame, label: str, columns: list[str]) -> DataFrame:
+    """Lines of an R-style CSV: the quoted row label first, then the values; strings quoted, numbers bare, NA for null."""
+    cells = [_quoted(label)]
+    for c in columns:
+        dtype = wide.schema[c].dataType.simpleString()
+        text = _quoted(c) if dtype == "string" else F.col(c).cast("string")
+        cells.append(F.coalesce(text, F.lit("NA")))
+    return wide.select("*", F.concat_ws(",", *cells).alias("line"))
+
+
+def labeled_csv_header(columns: list[str]) -> str:
+    """The header of an R-style labelled CSV: an empty quoted cell, then the quoted column names."""
+    return ",".join(['""'] + ['"' + c.replace('"', '""') + '"' for c in columns])
+
+
+def delimited_lines(df: DataFrame, columns: list[str], sep: str = " ") -> DataFrame:
+    """Every value quoted and joined by ``sep`` (no header, no row labels), as R writes a character matrix."""
+    return df.select("*", F.concat_ws(sep, *[F.coalesce(_quoted(F.col(c).cast("string")), F.lit("NA"))
+                                             for c in columns]).alias("line"))

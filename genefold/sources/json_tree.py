@@ -5,8 +5,10 @@ keys in the path.  ``read_payload_tree`` turns such a tree into rows of the
 ``raw_payloads`` shape (keys from ``_metadata.file_path``, body as the whole
 file text), so validation, the current-version merge and parsing are the same
 jobs as for the landed table.  Flat trees (``<source>/<gene>.json``) use the
-gene as record key.  Files directly under ``<root>/<source>/`` that are not
-JSON are ignored.
+gene as record key.  Files that are not ``.json`` are ignored, and so are
+zero-byte files: file scans never emit a zero-length file, so an empty
+document is skipped, while a blank (white-space) one is kept and validates as
+``empty``.
 """
 
 from __future__ import annotations
@@ -27,11 +29,12 @@ def read_payload_tree(spark: SparkSession, root: str, nested_sources: list[str]
     sources stored as ``<gene>/<record>.json``; the others are ``<gene>.json``.
     """
     nested = set(nested_sources or [])
+    # binaryFile gives one row per file, zero-byte files included, with its path and clock.
     files = (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json").text(root)
-        .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_modification_time").alias("mtime"))
+        spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.json").load(root)
+        .select(F.col("content").cast("string").alias("body"), F.col("path"),
+                F.col("modificationTime").alias("mtime"))
     )
     rel = F.substring_index(F.col("path"), root.rstrip("/").split("/")[-1] + "/", -1)
     rel = F.concat(F.lit("/"), rel)

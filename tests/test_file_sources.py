@@ -21,10 +21,12 @@ def put(path: str, text: str) -> None:
 
 def test_payload_tree_keys_and_status(spark, scratch):
     root = f"{scratch}/landing"
-    # Made-up documents: a gene record, an empty object, a zero-byte file, broken JSON and a stray text file.
+    # Made-up documents: a gene record, an empty object, a blank file, a zero-byte file (skipped, as
+    # file scans skip zero-length files), broken JSON and a stray text file.
     put(f"{root}/ensembl/ENSG00000000011.json", '{\n  "id": "ENSG00000000011",\n  "display_name": "A1"\n}')
     put(f"{root}/ensembl/ENSG00000000018.json", "{}")
-    put(f"{root}/interpro/ENSG00000000011/P12345.json", "")
+    put(f"{root}/interpro/ENSG00000000011/P12345.json", "  \n")
+    put(f"{root}/interpro/ENSG00000000011/P99999.json", "")
     put(f"{root}/go/ENSG00000000011/GO_0000003.json", '{"results": [')
     put(f"{root}/go/notes.txt", "not a payload")
     rows = read_payload_tree(spark, root, nested_sources=["interpro", "go"])

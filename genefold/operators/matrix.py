@@ -39,19 +39,33 @@ def low_median(cells: DataFrame, keys: Sequence[str], value: str, out: str) -> D
     """The swapped-parity median: with k = n div 2 over sorted values s[1..n],
     even n gives s[k] and odd n gives (s[k] + s[k+1]) / 2; n = 1 gives null.
 
-    A ranked window per group picks positions k and k+1 (the window sorts and
-    spills; nothing is collected into an array).
+    Values are first counted per (group, value) with partial aggregation, so
+    the ranked window runs over distinct values with their counts, not over
+    every cell: a group with many cells but few distinct counts stays small.
+    Position p is covered by the value whose running count range holds p.
     """
+    counted = cells.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy(value)
-    ranked = cells.select(*keys, value).withColumn("_i", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    ranked = counted.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(*keys))
     )
+    lo = F.col("_hi") - F.col("_c") + 1
     k = F.floor(F.col("_n") / 2)
+
+    def covers(p: F.Column) -> F.Column:
+        return (lo <= p) & (p <= F.col("_hi"))
+
     even = (F.col("_n") % 2) == 0
-    pick = F.when(even, F.col("_i") == k).otherwise((k >= 1) & ((F.col("_i") == k) | (F.col("_i") == k + 1)))
+    # Each chosen position contributes the value once; two positions on one value count it twice.
+    weight = F.when(even, F.when(covers(k), 1)).otherwise(
+        F.when(k >= 1, F.when(covers(k), 1).otherwise(0) + F.when(covers(k + 1), 1).otherwise(0))
+    )
     return (
         ranked.groupBy(*keys)
-        .agg(F.avg(F.when(pick, F.col(value))).alias(out), F.max("_n").alias("_n"))
+        .agg(
+            (F.sum(F.col(value) * weight) / F.sum(F.when(weight > 0, weight))).alias(out),
+            F.max("_n").alias("_n"),
+        )
         .select(*keys, F.col("_n").cast("bigint").alias("n"), out)
     )
 
@@ -97,19 +111,37 @@ def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def column_distances(cells: DataFrame, group: str, row: str, col: str, value: str, blocks: int = 16) -> DataFrame:
+# Dense cells (block rows x group columns) one distance task may hold.
+DENSE_CELLS_PER_BLOCK = 4_000_000
+
+
+def column_distances(cells: DataFrame, group: str, row: str, col: str, value: str,
+                     blocks: int | None = None, dense_cells_per_block: int = DENSE_CELLS_PER_BLOCK) -> DataFrame:
     """Euclidean distance between every pair of columns a < b within each group, over rows present in both.
 
-    Returns ``(group, a, b, shared, distance)``.  Rows are spread over
-    ``blocks`` hash blocks per group; each block task holds its rows for all
-    of the group's columns.
+    Returns ``(group, a, b, shared, distance)``.  Rows are hashed into blocks
+    per group; each block task holds its rows for all of the group's columns.
+    The number of blocks follows each group's size: (distinct rows x distinct
+    columns) / ``dense_cells_per_block``, from sketches of one aggregation
+    pass, so a group holding a large share of the table is spread over as many
+    tasks as it needs.  ``blocks`` fixes the count instead.
     """
     prepared = cells.select(
         F.col(group).cast("string").alias("group_id"),
         F.col(row).cast("string").alias("row_id"),
         F.col(col).cast("string").alias("col_id"),
         F.col(value).cast("double").alias("value"),
-    ).withColumn("_block", F.pmod(F.xxhash64("row_id"), F.lit(blocks)))
+    )
+    if blocks is None:
+        sizes = prepared.groupBy("group_id").agg(
+            F.approx_count_distinct("row_id").alias("_rows"), F.approx_count_distinct("col_id").alias("_cols")
+        ).select("group_id", F.greatest(
+            F.lit(1), F.ceil(F.col("_rows") * F.col("_cols") / F.lit(dense_cells_per_block))
+        ).alias("_blocks"))
+        prepared = prepared.join(sizes, "group_id", "inner")
+    else:
+        prepared = prepared.withColumn("_blocks", F.lit(blocks))
+    prepared = prepared.withColumn("_block", F.pmod(F.xxhash64("row_id"), F.col("_blocks"))).drop("_blocks")
     partial = prepared.groupBy("group_id", "_block").applyInPandas(
         lambda pdf: _block_pair_sums(pdf.drop(columns=["_block"])), PAIR_SCHEMA
     )

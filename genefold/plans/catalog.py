@@ -114,14 +114,14 @@ def whole_word(column: str, word: str) -> F.Column:
 def search_records(records: DataFrame, organism: str, word: str, limit: int = SEARCH_LIMIT) -> DataFrame:
     """AND of a fielded organism term and a free word: the first ``limit`` ids by rank, plus the total.
 
-    The total is a global count (one row), attached to the top rows.
+    The total is a global count computed once as a scalar subquery (partial
+    counts per task, one value), so the top rows need no join to carry it.
     """
     hits = records.where(
         F.coalesce(F.lower("organism") == organism.lower(), F.lit(False)) & whole_word("summary", word.lower())
     ).select("entrez_id", "rank")
-    total = hits.agg(F.count(F.lit(1)).alias("total"))
-    top = hits.orderBy("rank", "entrez_id").limit(limit)
-    return top.crossJoin(total)
+    total = hits.select(F.count(F.lit(1))).scalar()
+    return hits.orderBy("rank", "entrez_id").limit(limit).withColumn("total", total)
 
 
 def fetch_records(records: DataFrame, ids: DataFrame) -> DataFrame:
@@ -136,7 +136,8 @@ def fetch_records(records: DataFrame, ids: DataFrame) -> DataFrame:
 def unique_symbols(catalog: DataFrame) -> DataFrame:
     """Symbols made unique per organism: repeats after the first (by ensembl_id) get ``_b``."""
     named = catalog.where(F.col("gene_symbol").isNotNull()).select("ensembl_id", "organism", "gene_symbol")
-    return suffix_repeats(named, ["organism"], "gene_symbol", "ensembl_id", "label")
+    labelled = suffix_repeats(named, ["organism"], "gene_symbol", "ensembl_id", "label")
+    return labelled.select("ensembl_id", "organism", "gene_symbol", "label")
 
 
 def term_counts(term_links: DataFrame, term_catalog: DataFrame) -> DataFrame:

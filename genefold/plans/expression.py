@@ -124,14 +124,23 @@ def heatmap_cells(cells: DataFrame, samples: DataFrame, catalog: DataFrame, k: i
     )
 
 
-def sample_pair_distances(cells: DataFrame, blocks: int = 16) -> DataFrame:
+def sample_pair_distances(cells: DataFrame, blocks: int | None = None) -> DataFrame:
     """Euclidean distance between each pair of an experiment's samples over their shared genes' log values."""
     d = column_distances(log_cells(cells), "experiment_id", "gene_id", "sample_id", "value", blocks)
     return d.select("experiment_id", F.col("a").alias("sample_a"), F.col("b").alias("sample_b"),
                     F.col("shared").alias("genes"), "distance")
 
 
+# Largest axis clustered in one task: linkage keeps an m x m distance matrix and takes m - 1 steps.
+MAX_CLUSTERED_ITEMS = 5_000
+
+
 def _dense(pdf: pd.DataFrame, rows: str, cols: str) -> tuple[np.ndarray, np.ndarray]:
+    """The z matrix of one experiment, ``rows`` by ``cols``; refuses an axis too large to cluster exactly."""
+    m = pdf[rows].nunique()
+    if m > MAX_CLUSTERED_ITEMS:
+        raise ValueError(f"{m} items on the clustered axis {rows!r} exceed {MAX_CLUSTERED_ITEMS}; "
+                         "exact linkage needs the full distance matrix in one task")
     wide = pdf.pivot_table(index=rows, columns=cols, values="z", aggfunc="first")
     wide = wide.sort_index().sort_index(axis=1).fillna(0.0)
     return wide.index.to_numpy(), wide.to_numpy(dtype=float)

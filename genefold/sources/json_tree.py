@@ -47,7 +47,7 @@ def read_payload_tree(spark: SparkSession, root: str, nested_sources: list[str]
     record = F.when(is_nested, F.regexp_extract(rel, "^" + _NESTED[:-1] + "$", 3)).otherwise(gene)
     rows = files.select(
         F.xxhash64("path", "mtime").alias("payload_id"), source.alias("source"), gene.alias("gene_key"),
-        record.alias("record_key"), F.col("mtime").cast("timestamp_ntz").alias("fetched_at"), "body",
+        record.alias("record_key"), F.col("mtime").alias("fetched_at"), "body",
     )
     return rows.where(F.col("source") != "")
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
-    "gene_requests": "request_id BIGINT, run_id BIGINT, pos INT, requested_id STRING, requested_at TIMESTAMP_NTZ",
+    "gene_requests": "request_id BIGINT, run_id BIGINT, pos INT, requested_id STRING, requested_at TIMESTAMP",
     "gene_catalog": (
         "ensembl_id STRING, gene_symbol STRING, organism STRING, description STRING, gene_type STRING, "
         "chromosome STRING, strand INT, start BIGINT, `end` BIGINT, dataset STRING, canonical_transcript STRING"
     ),
     "raw_payloads": (
-        "payload_id BIGINT, source STRING, gene_key STRING, record_key STRING, fetched_at TIMESTAMP_NTZ, body STRING"
+        "payload_id BIGINT, source STRING, gene_key STRING, record_key STRING, fetched_at TIMESTAMP, body STRING"
     ),
     "protein_catalog": (
         "uniprot_id STRING, gene_symbol STRING, organism STRING, transcript_id STRING, is_canonical BOOLEAN, "

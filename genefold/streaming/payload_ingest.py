@@ -25,7 +25,7 @@ from genefold.streaming.updates import latest_updates, write_update_batch
 
 CURRENT_SCHEMA = (
     "source STRING, gene_key STRING, record_key STRING, "
-    "cur STRUCT<fetched_at: TIMESTAMP_NTZ, payload_id: BIGINT, body: STRING>, versions BIGINT"
+    "cur STRUCT<fetched_at: TIMESTAMP, payload_id: BIGINT, body: STRING>, versions BIGINT"
 )
 
 

@@ -57,7 +57,7 @@ def start_run_totals(requests: DataFrame, store: str) -> list[StreamingQuery]:
 def run_totals(spark: SparkSession, store: str) -> DataFrame:
     totals = latest_updates(
         spark, f"{store}/totals", ["run_id"],
-        "run_id BIGINT, requests BIGINT, invalid BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ",
+        "run_id BIGINT, requests BIGINT, invalid BIGINT, first_at TIMESTAMP, last_at TIMESTAMP",
     )
     valid = latest_updates(spark, f"{store}/distinct_valid", ["run_id"], "run_id BIGINT, distinct_valid BIGINT")
     joined = totals.join(valid, "run_id", "left")

@@ -9,6 +9,8 @@ ships only its distinct values through the shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +47,14 @@ def render_list(arr: Column | str) -> Column:
     """``['a', 'b']`` text of a list; null stays null."""
     a = _col(arr)
     return F.concat(F.lit("["), F.array_join(F.transform(a, lambda x: F.concat(F.lit("'"), x, F.lit("'"))), ", "), F.lit("]"))
+
+
+def split_list(c: Column | str, sep: str = "; ") -> Column:
+    """Array of the parts of a joined list: the text is trimmed, then split on ``sep`` taken literally.
+
+    Null stays null; an empty separator splits into single characters.
+    """
+    text = F.trim(_col(c))
+    if sep == "":
+        return F.when(text == "", F.array()).otherwise(F.split(text, ""))
+    return F.split(text, re.escape(sep))

@@ -34,15 +34,20 @@ def species_name(c: Column | str) -> Column:
     return F.concat(F.upper(F.substring(spaced, 1, 1)), F.substring(spaced, 2, 1 << 30))
 
 
-def dataset_name(c: Column | str) -> Column:
+def dataset_name(c: Column | str, all_initials: bool = True) -> Column:
     """Mart dataset of an organism: initials of all tokens but the last, the last token, ``_gene_ensembl``.
 
     ``canis_lupus_familiaris`` -> ``clfamiliaris_gene_ensembl``; lower-cased; null stays null.
+    With ``all_initials=False`` only the first token's initial is kept
+    (``cfamiliaris_gene_ensembl``), the form of the early cross-reference step.
     """
     tokens = F.split(F.translate(_col(c), " ", "_"), "_")
     n = F.size(tokens)
-    parts = F.transform(tokens, lambda t, i: F.when(i < n - 1, F.substring(t, 1, 1)).otherwise(t))
-    return F.lower(F.concat(F.array_join(parts, ""), F.lit("_gene_ensembl")))
+    if all_initials:
+        parts = F.transform(tokens, lambda t, i: F.when(i < n - 1, F.substring(t, 1, 1)).otherwise(t))
+        return F.lower(F.concat(F.array_join(parts, ""), F.lit("_gene_ensembl")))
+    first = F.substring(F.get(tokens, 0), 1, 1)
+    return F.lower(F.concat(first, F.get(tokens, n - 1), F.lit("_gene_ensembl")))
 
 
 def feature_label(name: Column | str, kind: Column | str) -> Column:

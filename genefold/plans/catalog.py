@@ -63,14 +63,52 @@ def preferred_accessions(catalog: DataFrame, proteins: DataFrame) -> DataFrame:
     return joined.select("ensembl_id", "canonical_transcript", "uniprot_id")
 
 
-def matched_summaries(catalog: DataFrame, summaries: DataFrame, n: int = SUMMARY_HITS) -> DataFrame:
-    """Up to ``n`` summary records per gene with the lowest (rank, entrez_id) for its symbol and organism."""
+def matched_summaries(catalog: DataFrame, summaries: DataFrame, n: int = SUMMARY_HITS,
+                      fields: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` summary records per gene with the lowest (rank, entrez_id) for its symbol and organism.
+
+    ``fields`` are the record columns to return (all summary fields by default).
+    """
     records = summaries.where(F.col("gene_symbol").isNotNull()).withColumn("species", F.col("organism"))
     top = first_n_per_key(records, ["gene_symbol", "species"], ["rank", "entrez_id"], n)
     genes = gene_search_keys(catalog)
     return genes.join(top, ["gene_symbol", "species"], "inner").select(
-        "ensembl_id", "entrez_id", *SUMMARY_FIELDS, "rank"
+        "ensembl_id", "entrez_id", *(SUMMARY_FIELDS if fields is None else fields), "rank"
+    )
+
+
+XREF_ENTREZ = "EntrezGene"
+XREF_SWISSPROT = "Swiss-Prot"
+
+
+def gene_xref_rows(catalog: DataFrame, summaries: DataFrame, proteins: DataFrame) -> DataFrame:
+    """Entrez and reviewed UniProt cross-references per gene, in long form.
+
+    Entrez ids are the gene's matched summary records; Swiss-Prot ids are the
+    reviewed protein entries of its symbol and organism.  A gene keeps its
+    references only when it has both kinds (a mart row needs both ids), and
+    every gene without a complete set comes back as one row with null
+    references.  One row per (gene, database, id) carries what a mart's
+    product of the two id lists would, without pairing every Entrez id with
+    every protein of a gene.  ``mart_dataset`` is the first-initial dataset
+    name of the gene's organism.
+    """
+    entrez = matched_summaries(catalog, summaries, fields=[]).select(
+        "ensembl_id", F.lit(XREF_ENTREZ).alias("xref_db"), F.col("entrez_id").alias("xref_id")
+    )
+    reviewed = proteins.where(F.coalesce(F.col("entry_type").contains(XREF_SWISSPROT), F.lit(False))).select(
+        "gene_symbol", F.col("organism").alias("species"), "uniprot_id"
+    ).distinct()
+    swiss = gene_search_keys(catalog).join(reviewed, ["gene_symbol", "species"], "inner").select(
+        "ensembl_id", F.lit(XREF_SWISSPROT).alias("xref_db"), F.col("uniprot_id").alias("xref_id")
+    )
+    refs = entrez.unionByName(swiss).distinct()
+    complete = refs.groupBy("ensembl_id").agg(F.count_distinct("xref_db").alias("_kinds")).where(
+        F.col("_kinds") == 2
     )
+    kept = refs.join(complete, "ensembl_id", "left_semi")
+    genes = catalog.select("ensembl_id", dataset_name("organism", all_initials=False).alias("mart_dataset"))
+    return genes.join(kept, "ensembl_id", "left").select("ensembl_id", "mart_dataset", "xref_db", "xref_id")
 
 
 def reconciled_locations(catalog: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -198,6 +236,12 @@ def match_gene_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return matched_summaries(t.gene_catalog, t.summary_catalog)
 
 
+def gene_xrefs(spark: SparkSession, folder: str) -> DataFrame:
+    """Entrez and Swiss-Prot cross-references of every catalog gene."""
+    t = Tables(spark, folder)
+    return gene_xref_rows(t.gene_catalog, t.summary_catalog, t.protein_catalog)
+
+
 def reconcile_gene_locations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reconciled_locations(t.gene_catalog, t.summary_catalog)

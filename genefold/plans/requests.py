@@ -111,9 +111,12 @@ def fill_defaults(genes: DataFrame) -> DataFrame:
     )
 
 
-def interactions_touching(interactions: DataFrame, ids: DataFrame) -> DataFrame:
+def interactions_touching(interactions: DataFrame, ids: DataFrame, include_interactors: bool = True) -> DataFrame:
     """Interaction rows with at least one end among ``ids``; ``both_requested`` when both are.
 
+    ``include_interactors=False`` keeps only interactions among the ids
+    themselves (both ends requested).
+
     Two equi-joins against the distinct id list (never an OR join, which
     would fall back to a nested loop).  The id side has one row per key, so a
     hub gene only skews the probe side, which adaptive execution splits.
@@ -123,8 +126,9 @@ def interactions_touching(interactions: DataFrame, ids: DataFrame) -> DataFrame:
     joined = (
         interactions.join(a, interactions.gene_a == a.hit_a, "left")
         .join(b, interactions.gene_b == b.hit_b, "left")
-        .where(F.col("hit_a").isNotNull() | F.col("hit_b").isNotNull())
     )
+    either = F.col("hit_a").isNotNull() | F.col("hit_b").isNotNull()
+    joined = joined.where(either if include_interactors else F.col("hit_a").isNotNull() & F.col("hit_b").isNotNull())
     return joined.select(
         "interaction_id", "gene_a", "gene_b", "experimental_system",
         (F.col("hit_a").isNotNull() & F.col("hit_b").isNotNull()).alias("both_requested"),

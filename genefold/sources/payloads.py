@@ -22,6 +22,12 @@ GENE_SUMMARY_SCHEMA = (
     "GenomicInfo ARRAY<STRUCT<ChrLoc: STRING, ChrStart: STRING, ChrStop: STRING>>, "
     "GeneWeight STRING, Summary STRING"
 )
+# The same record as served by the JSON summary endpoint: every key lower-case.
+GENE_SUMMARY_SCHEMA_LOWER = (
+    "nomenclaturesymbol STRING, organism STRUCT<scientificname: STRING, taxid: STRING>, "
+    "genomicinfo ARRAY<STRUCT<chrloc: STRING, chrstart: STRING, chrstop: STRING>>, "
+    "geneweight STRING, summary STRING"
+)
 DOMAIN_SEARCH_SCHEMA = (
     "results ARRAY<STRUCT<metadata: STRUCT<accession: STRING, name: STRING, type: STRING, "
     "go_terms: ARRAY<STRUCT<identifier: STRING>>>>>"
@@ -95,3 +101,25 @@ def latest_payloads(
         F.col("cur.body").alias("body"),
         "versions",
     )
+
+
+def ranked_ids(body: Column | str, path: str, key: Column | str) -> Column:
+    """Generator: ``(key, rank, id)`` rows from a response's id list at JSON ``path``, rank from 1.
+
+    For ``path='linksets[0].linksetdbs[0].links'`` only the first link set
+    counts.  Use as ``df.select(F.inline(ranked_ids(...)))``.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    k = F.col(key) if isinstance(key, str) else key
+    ids = F.from_json(F.get_json_object(b, f"$.{path}"), "ARRAY<STRING>")
+    return F.transform(ids, lambda x, i: F.struct(k.alias("key"), (i + 1).alias("rank"), x.alias("id")))
+
+
+def json_records(body: Column | str, schema: str) -> Column:
+    """Generator: the rows of a JSON array of flat records, typed by ``schema`` (a struct DDL).
+
+    Use as ``df.select(..., F.inline_outer(json_records(...)))``; text that is
+    not such an array gives no rows.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    return F.from_json(b, f"ARRAY<STRUCT<{schema}>>")

@@ -20,8 +20,9 @@ SCALE_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "genefold") -> SparkSession:
-    """A local session with the settings the jobs expect (UI off, UTC clock)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "genefold",
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """A local session with the settings the jobs expect (UI off, UTC clock), plus ``conf``."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -29,7 +30,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "genef
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
-    for key, value in SCALE_CONF.items():
+    for key, value in {**SCALE_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

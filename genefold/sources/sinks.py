@@ -25,6 +25,27 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def save_table(spark: SparkSession, df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Replace the catalog table ``name`` (``database.table`` or ``table``) with ``df`` and return it as stored.
+
+    The database is created when absent (at ``location`` if given, else the
+    warehouse folder); the table's columns and types are ``df``'s, so casting
+    to the table schema happens in the plan, before the write.
+    """
+    if "." in name:
+        database = name.split(".", 1)[0]
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
+def drop_tables(spark: SparkSession, names: Sequence[str]) -> None:
+    """Drop intermediate catalog tables that exist (missing ones are fine)."""
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def write_ordered_table(df: DataFrame, path: str, order: Sequence[str]) -> None:
     """Replace a table whose files, read in name order, hold the rows in ``order``.
 

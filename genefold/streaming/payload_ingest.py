@@ -85,9 +85,13 @@ def run_ingest(spark: SparkSession, source_dir: str, store: str, file_glob: str
 
 
 def store_for(spark: SparkSession, name: str, source: str) -> str:
-    """A stable store folder for one stream over one source (so reruns resume)."""
+    """A stable store folder for one stream over one source (so reruns resume).
+
+    The version segment changes whenever the streams' state layout changes,
+    so a store written under an older layout is never resumed by newer code.
+    """
     digest = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return work_path(spark, "streams", name, "v1", digest)
+    return work_path(spark, "streams", name, "v2", digest)
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:

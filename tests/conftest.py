@@ -16,7 +16,9 @@ from genefold.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app="genefold-tests")
+    warehouse = tempfile.mkdtemp(prefix="genefold-warehouse-")
+    session = local_session(cores=4, shuffle_partitions=4, app="genefold-tests",
+                            conf={"spark.sql.warehouse.dir": warehouse})
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and not session.conf.get(
         "spark.checkpoint.dir", None
     ):

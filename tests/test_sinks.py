@@ -60,3 +60,17 @@ def test_request_lists_split(spark, data_dir, scratch):
     good = spark.read.parquet(f"{scratch}/keys")
     assert bad.count() + good.count() == validated.count()
     assert bad.where("is_valid").count() == 0 and os.path.isdir(f"{scratch}/keys")
+
+
+def test_save_table_replaces_and_drops(spark, scratch):
+    from genefold.sources.sinks import drop_tables, save_table
+
+    first = spark.createDataFrame([("G1", 1)], "ensembl_id string, strand int")
+    stored = save_table(spark, first, "annotation_scratch.genes", location=f"{scratch}/db")
+    assert [tuple(r) for r in stored.collect()] == [("G1", 1)]
+    second = spark.createDataFrame([("G2", -1), ("G3", None)], "ensembl_id string, strand int")
+    again = save_table(spark, second, "annotation_scratch.genes")
+    assert sorted(r.ensembl_id for r in again.collect()) == ["G2", "G3"]
+    assert again.schema.simpleString() == "struct<ensembl_id:string,strand:int>"
+    drop_tables(spark, ["annotation_scratch.genes", "annotation_scratch.missing"])
+    assert not spark.catalog.tableExists("annotation_scratch.genes")

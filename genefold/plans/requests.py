@@ -101,6 +101,21 @@ def route_by_prefix(ids: DataFrame, id_col: str = "normalized_id", rules=PREFIX_
     return ids.withColumn("dataset", dataset).withColumn("organism", organism)
 
 
+def routed_attributes(keys: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Mart-style attribute rows of each run key, looked up only in the dataset its id prefix routes to.
+
+    Keys whose id matches no rule, or that the routed dataset does not hold,
+    give no row; ``organism`` is the rule's display name.  The join on
+    ``(ensembl_id, dataset)`` lets a catalog partitioned by dataset prune to
+    the routed datasets.
+    """
+    routed = route_by_prefix(keys, id_col="ensembl_id").where(F.col("dataset").isNotNull())
+    cat = catalog.select("ensembl_id", "dataset", "gene_symbol", "chromosome", "description", "start", "end")
+    found = routed.join(cat, ["ensembl_id", "dataset"], "inner")
+    return found.select("run_id", "pos", "ensembl_id", "gene_symbol", "chromosome", "description", "start", "end",
+                        "dataset", "organism")
+
+
 def fill_defaults(genes: DataFrame) -> DataFrame:
     """The early one-hit lookup's sentinels: ``N/A`` for missing text, ``Not found`` for a miss."""
     text = ["gene_symbol", "organism", "description", "gene_type", "chromosome"]
@@ -188,6 +203,12 @@ def route_ids_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
     return route_by_prefix(reqs)
 
 
+def routed_gene_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributes of every run's requested ids from the dataset their prefix routes to."""
+    t = Tables(spark, folder)
+    return routed_attributes(run_keys(t.gene_requests), t.gene_catalog)
+
+
 def unrouted_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Requests whose id matches no prefix rule."""
     return route_ids_by_prefix(spark, folder).where(F.col("dataset").isNull())

@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 
 import pytest
 
-from genefold.plans import annotation, catalog, expression, payloads, publications, requests
+from genefold.plans import annotation, catalog, detail, expression, payloads, publications, requests
 
 PYTHON_ALLOWED = {"sample_distances", "top_gene_distances", "gene_linkage_heights", "sample_linkage_heights",
                   "heatmap_cluster_order"}
-JOBS = {
-    "gene_integration_report": annotation.gene_integration_report,
-    "gene_summary_report": annotation.gene_summary_report,
-    "stage_terms": annotation.stage_terms,
-    "current_payloads": payloads.current_payloads,
-    "extract_term_searches": payloads.extract_term_searches,
-    "match_gene_summaries": catalog.match_gene_summaries,
-    "term_gene_counts": catalog.term_gene_counts,
-    "search_gene_summaries": catalog.search_gene_summaries,
-    "gene_publications": publications.gene_publications,
-    "request_validation": requests.request_validation,
-    "interactions_for_requests": requests.interactions_for_requests,
-    "top_variable_genes": expression.top_variable_genes,
-    "expression_heatmap_table": expression.expression_heatmap_table,
-    "sample_distances": expression.sample_distances,
-    "gene_linkage_heights": expression.gene_linkage_heights,
-}
+# A global count attached to the top rows runs as a one-row scalar subquery.
+SINGLE_PARTITION_ALLOWED = {"search_gene_summaries"}
+
+
+def batch_jobs() -> dict:
+    """Every batch job ``(spark, folder) -> DataFrame`` of the plan modules."""
+    jobs = {}
+    for module in (annotation, catalog, detail, expression, payloads, publications, requests):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_") and \
+                    list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+                jobs[name] = fn
+    return jobs
+
+
+JOBS = batch_jobs()
 
 
 def plan(df) -> str:
@@ -40,7 +40,7 @@ def test_plan_shape(spark, data_dir, name):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     if name not in PYTHON_ALLOWED:
         assert "FlatMapGroupsInPandas" not in text
-    assert "SinglePartition" not in text or name == "search_gene_summaries"
+    assert "SinglePartition" not in text or name in SINGLE_PARTITION_ALLOWED
     assert "CartesianProduct" not in text
 
 

@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from runtime
 # sizes (broadcasting a side only when its measured size is under the
-# threshold), splits skewed shuffle partitions and coalesces tiny ones.
+# threshold), splits skewed shuffle partitions and coalesces tiny ones.  Stream
+# state (one current payload per key) lives in RocksDB on local disk with
+# changelog checkpoints, not in executor memory.
 SCALE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

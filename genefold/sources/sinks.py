@@ -2,7 +2,8 @@
 
 All writers use Spark's file committers, so a failed job leaves no partial
 output visible; reruns either replace a table (``overwrite``) or are made
-idempotent by keys (the payload ledger).
+idempotent by keys (the payload ledger, whose current table a checkpointed
+stream maintains).
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genefold.sources.payloads import latest_payloads
 from genefold.sources.tables import SCHEMAS
+from genefold.streaming.payload_ingest import run_ingest
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -83,25 +84,30 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         return None
 
 
-def merge_current_payloads(spark: SparkSession, incoming: DataFrame, store: str) -> DataFrame:
-    """Upsert landed payloads into the stored current table at ``<store>/current``.
-
-    New rows are appended to ``<store>/ledger`` unless their ``payload_id`` is
-    already there, so merging the same or a re-delivered input twice changes
-    nothing, and a merge stopped half-way is finished by running it again.
-    The current table (latest usable payload per key, all versions counted)
-    is then rebuilt from the ledger and replaces the stored one.
-    """
-    ledger_path = f"{store}/ledger"
+def append_to_ledger(spark: SparkSession, incoming: DataFrame, ledger_path: str) -> None:
+    """Append payload rows whose ``payload_id`` the ledger does not hold yet (re-deliveries add nothing)."""
     schema = SCHEMAS["raw_payloads"]
     fresh = incoming.select(*[f.split()[0] for f in schema.split(", ")]).dropDuplicates(["payload_id"])
     ledger = _read_or_none(spark, ledger_path, schema)
     if ledger is not None:
         fresh = fresh.join(ledger.select("payload_id"), "payload_id", "left_anti")
     fresh.write.mode("append").parquet(ledger_path)
-    current = latest_payloads(spark.read.schema(schema).parquet(ledger_path))
-    replace_table(current, f"{store}/current")
-    return spark.read.parquet(f"{store}/current")
+
+
+def merge_current_payloads(spark: SparkSession, incoming: DataFrame, store: str) -> DataFrame:
+    """Upsert landed payloads into the current table kept under ``store``, and return that table.
+
+    New rows are appended to ``<store>/ledger`` unless their ``payload_id`` is
+    already there.  The ledger is the source of the payload ingest stream
+    (``<store>/ingest``), run to completion on each merge: its state holds
+    the current winner and version count per key, and its checkpoint records
+    which ledger files it has read, so a merge only processes the new rows,
+    merging the same input twice changes nothing, and a merge stopped
+    half-way is finished by running it again.
+    """
+    ledger_path = f"{store}/ledger"
+    append_to_ledger(spark, incoming, ledger_path)
+    return run_ingest(spark, ledger_path, f"{store}/ingest")
 
 
 def _quoted(c) -> F.Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from genefold.plans.annotation import gene_integration_report, tsv_header, write_run_reports
 from genefold.plans.requests import request_validation, write_request_lists
 from genefold.sources.payloads import latest_payloads
-from genefold.sources.sinks import merge_current_payloads, write_text_per_group
+from genefold.sources.sinks import append_to_ledger, merge_current_payloads, write_text_per_group
 from genefold.sources.tables import read_table
 
 
@@ -29,6 +29,16 @@ def test_upsert_is_idempotent_and_resumes(spark, data_dir, scratch):
     assert sorted_rows(again) == sorted_rows(latest_payloads(raw))
 
 
+def test_upsert_stopped_after_the_ledger_write_finishes_on_rerun(spark, data_dir, scratch):
+    raw = read_table(spark, f"{data_dir}/odd", "raw_payloads")
+    store = f"{scratch}/store"
+    merge_current_payloads(spark, raw.where(F.col("payload_id") % 3 == 0), store)
+    # A merge that wrote the ledger and stopped before updating the current table.
+    append_to_ledger(spark, raw.where(F.col("payload_id") % 3 == 1), f"{store}/ledger")
+    done = merge_current_payloads(spark, raw, store)
+    assert sorted_rows(done) == sorted_rows(latest_payloads(raw))
+
+
 def test_text_per_group_has_header_then_ordered_lines(spark, scratch):
     lines = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (2, 2, "x"), (1, 2, "b")], "g long, pos int, line string")
     write_text_per_group(lines, f"{scratch}/out", "g", ["pos"], "HEADER")

@@ -119,7 +119,8 @@ def column_distances(cells: DataFrame, group: str, row: str, col: str, value: st
                      blocks: int | None = None, dense_cells_per_block: int = DENSE_CELLS_PER_BLOCK) -> DataFrame:
     """Euclidean distance between every pair of columns a < b within each group, over rows present in both.
 
-    Returns ``(group, a, b, shared, distance)``.  Rows are hashed into blocks
+    Returns ``(group, a, b, shared, distance)`` for pairs with at least one
+    shared row.  Rows are hashed into blocks
     per group; each block task holds its rows for all of the group's columns.
     The number of blocks follows each group's size: (distinct rows x distinct
     columns) / ``dense_cells_per_block``, from sketches of one aggregation
@@ -146,7 +147,8 @@ def column_distances(cells: DataFrame, group: str, row: str, col: str, value: st
         lambda pdf: _block_pair_sums(pdf.drop(columns=["_block"])), PAIR_SCHEMA
     )
     summed = partial.groupBy("group_id", "a", "b").agg(F.sum("sq").alias("sq"), F.sum("shared").alias("shared"))
-    return summed.select(
+    # A pair meets in a block whenever both columns have rows there; only pairs sharing a row have a distance.
+    return summed.where(F.col("shared") > 0).select(
         F.col("group_id").alias(group), "a", "b", "shared", F.sqrt(F.greatest(F.col("sq"), F.lit(0.0))).alias("distance")
     )
 

@@ -42,14 +42,25 @@ def is_blank(body: Column | str = "body") -> Column:
     return b.isNull() | (F.regexp_replace(b, r"\s", "") == "")
 
 
+# Strict JSON for validation: no single quotes, NaN/Infinity or raw control characters in strings.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false"}
+
+
 def is_json_object(body: Column | str = "body") -> Column:
-    """True when the text parses as exactly one JSON object (``{}`` included); never null."""
+    """True when the text is exactly one JSON object (``{}`` included); never null.
+
+    The body is parsed as the first element of a JSON array closed by a
+    sentinel element, ``[<body>,0]``.  The parser stops at the end of the
+    outer array, so text after the object (a second object, a stray brace or
+    bracket) either makes the array malformed or keeps the sentinel from being
+    its second and last element.  The trimmed body must also start with
+    ``{`` and end with ``}``, which rules out strings, arrays and scalars.
+    """
     b = F.col(body) if isinstance(body, str) else body
     trimmed = F.regexp_replace(b, r"^\s+|\s+$", "")
-    return F.coalesce(
-        F.json_object_keys(b).isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"),
-        F.lit(False),
-    )
+    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit(",0]")), "ARRAY<STRING>", STRICT_JSON)
+    one_value = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == "0")
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & one_value, F.lit(False))
 
 
 def payload_status(body: Column | str = "body") -> Column:

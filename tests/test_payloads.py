@@ -30,6 +30,17 @@ def test_status_of_bodies(spark):
     assert counts[("go", "unreadable")] == (4, 1)
 
 
+def test_only_exactly_one_strict_json_object_validates(spark):
+    # Made-up corrupted bodies: concatenated objects, a stray brace, single quotes, NaN, a raw tab in a
+    # string, a quoted object, a trailing comma and text after a closing bracket; then two good objects.
+    bad = ['{"a":1} {"b":2}', '{"a":1}}', "{'a': 1}", '{"a": NaN}', '{"a": "\t"}', '"{}"', '{"a":1},',
+           '{"a":1}] [{}', '{"a": 1,}']
+    good = ['  {\n "x": {"y": [1, {"z": null}]}\n}\n', '{"error": null}']
+    df = payloads(spark, [("go", "G", "K", i, b) for i, b in enumerate(bad + good)])
+    got = [(r.status, r.has_error) for r in validation_rows(df).orderBy("payload_id").collect()]
+    assert got == [("unreadable", False)] * len(bad) + [("object", False), ("object", True)]
+
+
 def test_latest_usable_wins_and_late_rows_never_replace(spark):
     rows = [
         ("ensembl", "G1", "G1", 10, '{"id": "G1", "display_name": "new"}'),

@@ -169,30 +169,45 @@ def complete_linkage(d: np.ndarray) -> list[tuple[int, int, float]]:
     Returns ``(left, right, height)`` per step, where clusters are numbered as
     in a dendrogram: leaves ``0..m-1`` and the merge at step s creates
     cluster ``m + s``.  Ties go to the pair that comes first in the current
-    cluster order.  The distance matrix shrinks as clusters merge; each step
-    is one vectorised arg-min, O(m^3) in total, meant for the bounded axes
-    (top genes, an experiment's samples) it is applied to.
+    cluster order (a merged cluster takes the place of its first member).
+
+    Each row keeps its minimum and the first column reaching it.  Complete
+    linkage only ever raises distances, so after a merge only rows whose
+    minimum pointed at one of the two merged clusters are rescanned; a row
+    whose minimum is now also reached by the merged cluster, further left,
+    points at it instead.  That keeps a step near O(m) and the whole run near
+    O(m^2) time in an m x m matrix.
     """
     m = d.shape[0]
     if m < 2:
         return []
-    dist = d.astype(float).copy()
+    dist = np.array(d, dtype=float, copy=True)
     np.fill_diagonal(dist, np.inf)
+    active = np.ones(m, dtype=bool)
     labels = list(range(m))
+    row_min = dist.min(axis=1)
+    row_arg = dist.argmin(axis=1)
     merges = []
     for step in range(m - 1):
-        flat = int(np.argmin(dist))
-        i, j = divmod(flat, dist.shape[0])
-        i, j = min(i, j), max(i, j)
-        h = float(dist[i, j])
-        merges.append((min(labels[i], labels[j]), max(labels[i], labels[j]), h))
+        i = int(np.argmin(row_min))
+        j = int(row_arg[i])
+        merges.append((min(labels[i], labels[j]), max(labels[i], labels[j]), float(dist[i, j])))
         merged = np.maximum(dist[i], dist[j])
-        dist[i] = merged
+        dist[i, :] = merged
         dist[:, i] = merged
-        dist[i, i] = np.inf
-        dist = np.delete(np.delete(dist, j, axis=0), j, axis=1)
+        dist[j, :] = np.inf
+        dist[:, j] = np.inf
+        active[j] = False
+        row_min[j] = np.inf
         labels[i] = m + step
-        del labels[j]
+        stale = np.flatnonzero(active & ((row_arg == i) | (row_arg == j)))
+        stale = np.union1d(stale, [i])
+        rows = dist[stale]
+        row_min[stale] = rows.min(axis=1)
+        row_arg[stale] = rows.argmin(axis=1)
+        tie = active & (merged == row_min) & (row_arg > i)
+        tie[stale] = False
+        row_arg[tie] = i
     return merges
 
 

@@ -106,6 +106,32 @@ def test_linkage_matches_brute_force():
         assert sorted(leaf_order(complete_linkage(d), len(x))) == list(range(len(x)))
 
 
+def shrinking_linkage(d):
+    """Reference greedy: delete the merged row and column each step, merge the first closest pair."""
+    dist = np.array(d, dtype=float)
+    np.fill_diagonal(dist, np.inf)
+    labels, m, out = list(range(len(d))), len(d), []
+    for step in range(m - 1):
+        i, j = sorted(divmod(int(np.argmin(dist)), dist.shape[0]))
+        out.append((min(labels[i], labels[j]), max(labels[i], labels[j]), float(dist[i, j])))
+        merged = np.maximum(dist[i], dist[j])
+        dist[i], dist[:, i] = merged, merged
+        dist[i, i] = np.inf
+        dist = np.delete(np.delete(dist, j, axis=0), j, axis=1)
+        labels[i] = m + step
+        del labels[j]
+    return out
+
+
+def test_linkage_equals_shrinking_reference_with_ties():
+    rng = np.random.default_rng(11)
+    for _ in range(60):
+        m = int(rng.integers(2, 30))
+        # Small integer coordinates make many tied distances.
+        d = dense_distances(rng.integers(0, 3, size=(m, 2)).astype(float))
+        assert complete_linkage(d) == shrinking_linkage(d)
+
+
 def test_single_item_has_no_merges():
     assert complete_linkage(np.zeros((1, 1))) == [] and leaf_order([], 1) == [0]
     assert math.isclose(dense_distances(np.array([[0.0, 3.0], [4.0, 0.0]]))[0, 1], 5.0)

@@ -81,15 +81,29 @@ def row_zscores(cells: DataFrame, keys: Sequence[str], value: str, out: str) ->
 PAIR_SCHEMA = "group_id STRING, a STRING, b STRING, sq DOUBLE, shared BIGINT"
 
 
+def dense_cells(rows: np.ndarray, cols: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Long cells to a dense matrix: sorted row ids, sorted column ids, values (0 where missing), presence.
+
+    A repeated (row, column) cell keeps its first value; a NaN (null) value is
+    a missing cell, though its row and column still appear.
+    """
+    row_ids, r = np.unique(rows, return_inverse=True)
+    col_ids, c = np.unique(cols, return_inverse=True)
+    vals = np.asarray(values, dtype=float)
+    ok = ~np.isnan(vals)
+    r, c, vals = r[ok], c[ok], vals[ok]
+    _, first = np.unique(r * len(col_ids) + c, return_index=True)
+    v = np.zeros((len(row_ids), len(col_ids)))
+    present = np.zeros(v.shape, dtype=bool)
+    v[r[first], c[first]] = vals[first]
+    present[r[first], c[first]] = True
+    return row_ids, col_ids, v, present
+
+
 def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     """Partial squared differences and shared-row counts for all column pairs of one row block."""
     group = pdf["group_id"].iloc[0]
-    wide = pdf.pivot_table(index="row_id", columns="col_id", values="value", aggfunc="first")
-    cols = np.array(sorted(wide.columns))
-    wide = wide[cols]
-    v = wide.to_numpy(dtype=float)
-    present = ~np.isnan(v)
-    v = np.where(present, v, 0.0)
+    _, cols, v, present = dense_cells(pdf["row_id"].to_numpy(), pdf["col_id"].to_numpy(), pdf["value"].to_numpy())
     out_a, out_b, out_sq, out_n = [], [], [], []
     for i in range(len(cols) - 1):
         both = present[:, i : i + 1] & present[:, i + 1 :]

@@ -18,6 +18,7 @@ from genefold.functions.text import display_label, log_plus
 from genefold.operators.matrix import (
     column_distances,
     complete_linkage,
+    dense_cells,
     dense_distances,
     exact_variance,
     leaf_order,
@@ -141,9 +142,8 @@ def _dense(pdf: pd.DataFrame, rows: str, cols: str) -> tuple[np.ndarray, np.ndar
     if m > MAX_CLUSTERED_ITEMS:
         raise ValueError(f"{m} items on the clustered axis {rows!r} exceed {MAX_CLUSTERED_ITEMS}; "
                          "exact linkage needs the full distance matrix in one task")
-    wide = pdf.pivot_table(index=rows, columns=cols, values="z", aggfunc="first")
-    wide = wide.sort_index().sort_index(axis=1).fillna(0.0)
-    return wide.index.to_numpy(), wide.to_numpy(dtype=float)
+    ids, _, v, _ = dense_cells(pdf[rows].to_numpy(), pdf[cols].to_numpy(), pdf["z"].to_numpy())
+    return ids, v
 
 
 def _z_matrix(z: DataFrame) -> DataFrame:

@@ -135,3 +135,13 @@ def test_linkage_equals_shrinking_reference_with_ties():
 def test_single_item_has_no_merges():
     assert complete_linkage(np.zeros((1, 1))) == [] and leaf_order([], 1) == [0]
     assert math.isclose(dense_distances(np.array([[0.0, 3.0], [4.0, 0.0]]))[0, 1], 5.0)
+
+
+def test_dense_cells_first_value_and_missing():
+    from genefold.operators.matrix import dense_cells
+
+    rows, cols, v, present = dense_cells(np.array(["r2", "r1", "r1", "r2"]), np.array(["b", "a", "a", "a"]),
+                                         np.array([5.0, 1.0, 9.0, np.nan]))
+    assert list(rows) == ["r1", "r2"] and list(cols) == ["a", "b"]
+    assert v.tolist() == [[1.0, 0.0], [0.0, 5.0]]
+    assert present.tolist() == [[True, False], [False, True]]

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from genefold.session import work_path
 from genefold.sources.payloads import KEY_COLUMNS, payload_status, usable
 from genefold.sources.tables import SCHEMAS
-from genefold.streaming.updates import latest_updates, write_update_batch
+from genefold.streaming.updates import compact_if_due, latest_updates, write_update_batch
 
 CURRENT_SCHEMA = (
     "source STRING, gene_key STRING, record_key STRING, "
@@ -76,11 +76,16 @@ def quarantine_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source_dir: str, store: str, file_glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every payload file available now (resuming from the checkpoint) and return the current table."""
+               max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
+    """Process every payload file available now (resuming from the checkpoint) and return the current table.
+
+    The update log is compacted once ``compact_every`` batches have piled up
+    since its last snapshot.
+    """
     queries = start_ingest(payload_stream(spark, source_dir, file_glob, max_files_per_trigger), store)
     for q in queries:
         q.awaitTermination()
+    compact_if_due(spark, f"{store}/current_updates", KEY_COLUMNS, CURRENT_SCHEMA, every=compact_every)
     return current_table(spark, store)
 
 

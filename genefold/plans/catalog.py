@@ -222,16 +222,19 @@ def unresolved_links(term_links: DataFrame, term_catalog: DataFrame, catalog: Da
 
 
 def match_proteins(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog gene, the protein found by symbol and organism, keeping the last-ranked hit as the lookup loop did."""
     t = Tables(spark, folder)
     return last_protein_hits(t.gene_catalog, t.protein_catalog)
 
 
 def preferred_protein(spark: SparkSession, folder: str) -> DataFrame:
+    """One preferred accession per gene's canonical transcript: first canonical hit, else last reviewed, else first."""
     t = Tables(spark, folder)
     return preferred_accessions(t.gene_catalog, t.protein_catalog)
 
 
 def match_gene_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to twenty gene-summary records per catalog gene, matched by symbol and organism in rank order."""
     t = Tables(spark, folder)
     return matched_summaries(t.gene_catalog, t.summary_catalog)
 
@@ -243,11 +246,13 @@ def gene_xrefs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_gene_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gene, the best summary record's symbol and location, falling back field by field to the catalog."""
     t = Tables(spark, folder)
     return reconciled_locations(t.gene_catalog, t.summary_catalog)
 
 
 def gene_dataset_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Display species and derived mart dataset of every catalog gene, and whether it matches the catalog's dataset."""
     return dataset_names(Tables(spark, folder).gene_catalog)
 
 
@@ -274,6 +279,7 @@ def fetch_summary_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_duplicate_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Gene symbols made unique per organism: every repeat after the first (by gene id) gets ``_b``."""
     return unique_symbols(Tables(spark, folder).gene_catalog)
 
 
@@ -284,14 +290,17 @@ def chromosome_pattern_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_gene_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per GO term, the number of links and of distinct genes, with the term's name and aspect."""
     t = Tables(spark, folder)
     return term_counts(t.term_links, t.term_catalog)
 
 
 def approx_genes_per_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct genes per GO term (HyperLogLog), for term popularity over very large link tables."""
     return approx_term_genes(Tables(spark, folder).term_links)
 
 
 def unresolved_term_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Term links whose GO id is empty or unknown to the term catalog, or whose gene is unknown to the gene catalog."""
     t = Tables(spark, folder)
     return unresolved_links(t.term_links, t.term_catalog, t.gene_catalog)

@@ -279,79 +279,98 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_expression_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid count cells of every experiment (counted cells of known samples), value as a double."""
     return _cells(spark, folder).select("experiment_id", "gene_id", "sample_id", "value")
 
 
 def gene_count_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean raw count per gene and experiment, with the number of cells."""
     return gene_means(_cells(spark, folder))
 
 
 def gene_count_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median raw count per gene and experiment (mean of the middle two for an even count)."""
     return gene_medians(_cells(spark, folder))
 
 
 def gene_low_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """The worksheet's hand-written median per gene and experiment, parity branches swapped, kept as its own statistic."""
     return low_median(_cells(spark, folder), ["experiment_id", "gene_id"], "value", "low_median")
 
 
 def gene_count_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample variance (n - 1) of raw counts per gene and experiment, exact for integer counts."""
     return gene_variances(_cells(spark, folder))
 
 
 def sample_count_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median raw count per sample, over all of its genes."""
     return sample_stats(_cells(spark, folder))
 
 
 def max_mean_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per experiment, the highest gene mean and every gene that reaches it (ties kept)."""
     means = gene_means(_cells(spark, folder))
     return rows_at_max(means, ["experiment_id"], "mean", "max_mean").select("experiment_id", "gene_id", "max_mean")
 
 
 def top_variable_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty genes with the highest raw-count variance per experiment, ranked (ties by gene id)."""
     return top_variable(_cells(spark, folder))
 
 
 def log_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid cell as log2(count + 1), the scale the heatmap shows."""
     return log_cells(_cells(spark, folder))
 
 
 def zscore_top_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-scaled log values of each experiment's top fifty variable genes (null for a constant row)."""
     return top_gene_zscores(_cells(spark, folder)).select("experiment_id", "gene_id", "sample_id", "z")
 
 
 def expression_heatmap_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The heatmap's numbers: top genes labelled, logged and scaled, with sample annotations and column order."""
     t = Tables(spark, folder)
     return heatmap_cells(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples, t.gene_catalog)
 
 
 def sample_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each experiment's samples ordered by treatment, then cell line, stably (the heatmap's columns)."""
     return ordered_samples(Tables(spark, folder).expression_samples)
 
 
 def sample_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Euclidean distance between each pair of an experiment's samples over the log values of their shared genes."""
     return sample_pair_distances(_cells(spark, folder))
 
 
 def top_gene_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Euclidean distances between each experiment's top fifty genes over their row-scaled values."""
     return top_gene_pair_distances(_cells(spark, folder))
 
 
 def gene_linkage_heights(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete-linkage merge heights of each experiment's top genes (the heatmap's row clustering)."""
     return linkage_heights(_cells(spark, folder), "gene")
 
 
 def sample_linkage_heights(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete-linkage merge heights of each experiment's samples over the scaled top-gene values (column clustering)."""
     return linkage_heights(_cells(spark, folder), "sample")
 
 
 def heatmap_cluster_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Dendrogram leaf order of each experiment's top genes and samples, for drawing the clustered heatmap."""
     return cluster_order(_cells(spark, folder))
 
 
 def expression_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Each experiment as a wide matrix: one row per gene with its label and counts aligned to the ordered sample ids."""
     t = Tables(spark, folder)
     return wide_matrix(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples, t.gene_catalog)
 
 
 def approx_gene_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median raw count per gene and experiment (bounded rank error), for very large experiments."""
     return approx_medians(_cells(spark, folder))

@@ -225,16 +225,17 @@ def complete_linkage(d: np.ndarray) -> list[tuple[int, int, float]]:
     return merges
 
 
-def leaf_order(merges: list[tuple[int, int, float]], m: int, first_leaf: Sequence[int] | None = None) -> list[int]:
-    """Left-to-right leaf order of the dendrogram; at each merge the side holding the smaller leaf goes first."""
+def leaf_order(merges: list[tuple[int, int, float]], m: int) -> list[int]:
+    """Left-to-right leaf order of the dendrogram, with the left/right rule of R's ``hclust``.
+
+    At each merge a single item goes left of a cluster, two single items go
+    in index order, and two clusters in the order they were formed.  With
+    leaves numbered ``0..m-1`` and clusters ``m + step``, that is the merge's
+    pair in ascending order, as ``complete_linkage`` reports it.
+    """
     if m == 0:
         return []
-    children = {}
-    smallest = list(range(m))
-    for step, (a, b, _) in enumerate(merges):
-        node = m + step
-        children[node] = (a, b) if smallest[a] <= smallest[b] else (b, a)
-        smallest.append(min(smallest[a], smallest[b]))
+    children = {m + step: (min(a, b), max(a, b)) for step, (a, b, _) in enumerate(merges)}
     root = m + len(merges) - 1 if merges else 0
     out, stack = [], [root]
     while stack:
@@ -244,4 +245,4 @@ def leaf_order(merges: list[tuple[int, int, float]], m: int, first_leaf: Sequenc
         else:
             left, right = children[node]
             stack.extend([right, left])
-    return out
+    return out
\ No newline at end of file

@@ -169,13 +169,20 @@ def _height_rows(axis_rows: str, axis_cols: str):
     return fn
 
 
+def _in_matrix_order(pdf: pd.DataFrame, ids: np.ndarray, v: np.ndarray, id_col: str, order_col: str):
+    """Rows of a dense matrix re-ordered by each id's position column (then id), as the heatmap lays them out."""
+    position = pdf.groupby(id_col)[order_col].min().reindex(ids).to_numpy()
+    perm = np.lexsort((ids, position))
+    return ids[perm], v[perm]
+
+
 def _order_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     exp = pdf["experiment_id"].iloc[0]
     frames = []
-    for axis, rows, cols in (("gene", "gene_id", "sample_id"), ("sample", "sample_id", "gene_id")):
-        ids, v = _dense(pdf, rows, cols)
-        merges = complete_linkage(dense_distances(v))
-        order = leaf_order(merges, len(ids))
+    for axis, rows, cols, position in (("gene", "gene_id", "sample_id", "gene_rank"),
+                                       ("sample", "sample_id", "gene_id", "sample_pos")):
+        ids, v = _in_matrix_order(pdf, *_dense(pdf, rows, cols), rows, position)
+        order = leaf_order(complete_linkage(dense_distances(v)), len(ids))
         frames.append(pd.DataFrame({"experiment_id": exp, "axis": axis, "item_id": ids[order].astype(object),
                                     "leaf_pos": np.arange(1, len(order) + 1, dtype="int32")}))
     return pd.concat(frames, ignore_index=True)
@@ -198,9 +205,18 @@ def linkage_heights(cells: DataFrame, axis: str, k: int = TOP_GENES) -> DataFram
     )
 
 
-def cluster_order(cells: DataFrame, k: int = TOP_GENES) -> DataFrame:
-    """Dendrogram leaf order of the top genes and of the samples per experiment."""
-    z = _z_matrix(top_gene_zscores(cells, k))
+def cluster_order(cells: DataFrame, samples: DataFrame, k: int = TOP_GENES) -> DataFrame:
+    """Dendrogram leaf order of the top genes and of the samples per experiment.
+
+    Items are numbered as the heatmap's matrix holds them -- genes by
+    variance rank, samples by their position in the experiment -- because
+    the hierarchical clustering breaks ties and orders leaves by that index.
+    """
+    top = top_gene_zscores(cells, k).select(
+        "experiment_id", "gene_id", "sample_id", "gene_rank", F.coalesce("z", F.lit(0.0)).alias("z")
+    )
+    positions = samples.select("sample_id", F.col("pos").alias("sample_pos"))
+    z = top.join(positions, "sample_id", "left")
     return z.groupBy("experiment_id").applyInPandas(
         _order_rows, "experiment_id STRING, axis STRING, item_id STRING, leaf_pos INT"
     )
@@ -362,7 +378,8 @@ def sample_linkage_heights(spark: SparkSession, folder: str) -> DataFrame:
 
 def heatmap_cluster_order(spark: SparkSession, folder: str) -> DataFrame:
     """Dendrogram leaf order of each experiment's top genes and samples, for drawing the clustered heatmap."""
-    return cluster_order(_cells(spark, folder))
+    t = Tables(spark, folder)
+    return cluster_order(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples)
 
 
 def expression_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_distances_and_clustering_run_on_edge_shapes(tables):
     heights = linkage_heights(cells, "sample").orderBy("step").collect()
     assert [r.step for r in heights] == [1, 2, 3]
     assert linkage_heights(cells, "gene").count() == 2
-    order = cluster_order(cells).collect()
+    order = cluster_order(cells, samples).collect()
     assert sorted(r.item_id for r in order if r.axis == "sample") == ["s1", "s2", "s3", "s4"]
 
 

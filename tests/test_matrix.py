@@ -145,3 +145,12 @@ def test_dense_cells_first_value_and_missing():
     assert list(rows) == ["r1", "r2"] and list(cols) == ["a", "b"]
     assert v.tolist() == [[1.0, 0.0], [0.0, 5.0]]
     assert present.tolist() == [[True, False], [False, True]]
+
+
+def test_leaf_order_follows_hclust_left_right_rule():
+    # Item 1 joins the cluster {0, 2}: a single item goes left of a cluster.
+    assert leaf_order([(0, 2, 1.0), (1, 3, 2.0)], 3) == [1, 0, 2]
+    # Two clusters: the one formed first goes left, whatever leaves they hold.
+    assert leaf_order([(2, 3, 1.0), (0, 1, 1.5), (4, 5, 3.0)], 4) == [2, 3, 0, 1]
+    # Two single items: index order.
+    assert leaf_order([(0, 1, 1.0)], 2) == [0, 1]

@@ -39,7 +39,7 @@ def dataset_name(c: Column | str, all_initials: bool = True) -> Column:
 
     ``canis_lupus_familiaris`` -> ``clfamiliaris_gene_ensembl``; lower-cased; null stays null.
     With ``all_initials=False`` only the first token's initial is kept
-    (``cfamiliaris_gene_ensembl``), the form of the early cross-reference step.
+    (``cfamiliaris_gene_ensembl``), the form the cross-reference lookup uses.
     """
     tokens = F.split(F.translate(_col(c), " ", "_"), "_")
     n = F.size(tokens)

@@ -222,7 +222,7 @@ def unresolved_links(term_links: DataFrame, term_catalog: DataFrame, catalog: Da
 
 
 def match_proteins(spark: SparkSession, folder: str) -> DataFrame:
-    """Per catalog gene, the protein found by symbol and organism, keeping the last-ranked hit as the lookup loop did."""
+    """Per catalog gene, the protein found by symbol and organism, keeping the last-ranked hit."""
     t = Tables(spark, folder)
     return last_protein_hits(t.gene_catalog, t.protein_catalog)
 

@@ -310,7 +310,7 @@ def gene_count_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gene_low_medians(spark: SparkSession, folder: str) -> DataFrame:
-    """The worksheet's hand-written median per gene and experiment, parity branches swapped, kept as its own statistic."""
+    """A hand-written median per gene and experiment with its even and odd branches swapped, kept as a defined statistic."""
     return low_median(_cells(spark, folder), ["experiment_id", "gene_id"], "value", "low_median")
 
 

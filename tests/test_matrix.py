@@ -1,4 +1,4 @@
-"""Matrix statistics, distances and clustering on the worksheet matrix and random checks."""
+"""Matrix statistics, distances and clustering on a small hand-built matrix and random checks."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ def test_missing_cells_are_skipped_in_distances(spark):
     assert (r.a, r.b, r.shared, r.distance) == ("s1", "s2", 1, 3.0)
 
 
-def test_linkage_heights_worksheet():
+def test_linkage_heights_small_matrix():
     v = np.array([ROWS[k] for k in "abcd"], dtype=float)
     merges = complete_linkage(dense_distances(v))
     assert [h * h for _, _, h in merges] == pytest.approx([0, 491, 4755])

@@ -65,7 +65,7 @@ def test_interactions_among_requested_only(spark):
     assert sorted(r.interaction_id for r in only.collect()) == [1, 4]
 
 
-def test_draft_dataset_name(spark):
+def test_first_initial_dataset_name(spark):
     df = spark.createDataFrame([("Canis lupus familiaris",), ("mus_musculus",), (None,)], "o string")
     got = [tuple(r) for r in df.select(dataset_name("o"), dataset_name("o", all_initials=False)).collect()]
     assert got == [("clfamiliaris_gene_ensembl", "cfamiliaris_gene_ensembl"),

@@ -15,7 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from genefold.functions.text import is_gene_id, normalized_id
 from genefold.sources.tables import SCHEMAS
 from genefold.streaming.payload_ingest import store_for
-from genefold.streaming.updates import latest_updates, write_update_batch
+from genefold.streaming.updates import compact_if_due, latest_updates, write_update_batch
+
+TOTALS_SCHEMA = "run_id BIGINT, requests BIGINT, invalid BIGINT, first_at TIMESTAMP, last_at TIMESTAMP"
+DISTINCT_SCHEMA = "run_id BIGINT, distinct_valid BIGINT"
 
 
 def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -55,11 +58,8 @@ def start_run_totals(requests: DataFrame, store: str) -> list[StreamingQuery]:
 
 
 def run_totals(spark: SparkSession, store: str) -> DataFrame:
-    totals = latest_updates(
-        spark, f"{store}/totals", ["run_id"],
-        "run_id BIGINT, requests BIGINT, invalid BIGINT, first_at TIMESTAMP, last_at TIMESTAMP",
-    )
-    valid = latest_updates(spark, f"{store}/distinct_valid", ["run_id"], "run_id BIGINT, distinct_valid BIGINT")
+    totals = latest_updates(spark, f"{store}/totals", ["run_id"], TOTALS_SCHEMA)
+    valid = latest_updates(spark, f"{store}/distinct_valid", ["run_id"], DISTINCT_SCHEMA)
     joined = totals.join(valid, "run_id", "left")
     return joined.select(
         "run_id", "requests", F.coalesce("distinct_valid", F.lit(0)).cast("bigint").alias("distinct_valid"),
@@ -68,10 +68,15 @@ def run_totals(spark: SparkSession, store: str) -> DataFrame:
 
 
 def run_request_totals(spark: SparkSession, source_dir: str, store: str, file_glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every request file available now (resuming from checkpoints) and return per-run totals."""
+                       max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
+    """Process every request file available now (resuming from checkpoints) and return per-run totals.
+
+    Each update log is compacted once ``compact_every`` batches have piled up since its last snapshot.
+    """
     for q in start_run_totals(request_stream(spark, source_dir, file_glob, max_files_per_trigger), store):
         q.awaitTermination()
+    compact_if_due(spark, f"{store}/totals", ["run_id"], TOTALS_SCHEMA, every=compact_every)
+    compact_if_due(spark, f"{store}/distinct_valid", ["run_id"], DISTINCT_SCHEMA, every=compact_every)
     return run_totals(spark, store)
 
 

@@ -40,7 +40,8 @@ def test_payload_stream_equals_batch_with_restart(spark, data_dir, scratch):
     # The rest land (including late rows for keys already seen); the stream resumes.
     for i in (2, 3):
         staged[i].coalesce(1).write.mode("append").parquet(landing)
-    got = run_ingest(spark, landing, store, max_files_per_trigger=1)
+    # Compacting every two batches, the current table is read from a snapshot plus later batches.
+    got = run_ingest(spark, landing, store, max_files_per_trigger=1, compact_every=2)
     expected = latest_payloads(raw)
     cols = [*keys, "payload_id", "fetched_at", "body", "versions"]
     assert rows(got.select(*cols), keys) == rows(expected.select(*cols), keys)
@@ -60,7 +61,7 @@ def test_request_stream_equals_batch(spark, data_dir, scratch):
         spark.read.parquet(path).write.mode("append").parquet(landing)
         if i == 0:
             run_request_totals(spark, landing, f"{scratch}/store", max_files_per_trigger=1)
-    got = run_request_totals(spark, landing, f"{scratch}/store", max_files_per_trigger=1)
+    got = run_request_totals(spark, landing, f"{scratch}/store", max_files_per_trigger=1, compact_every=2)
     v = validate_requests(reqs)
     expected = v.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requests"),

@@ -159,9 +159,14 @@ def _gene_distance_rows(pdf: pd.DataFrame) -> pd.DataFrame:
                          "gene_b": ids[b].astype(object), "distance": d[a, b].astype("float64")})
 
 
-def _height_rows(axis_rows: str, axis_cols: str):
+AXES = {"gene": ("gene_id", "sample_id", "gene_rank"), "sample": ("sample_id", "gene_id", "sample_pos")}
+
+
+def _height_rows(axis: str):
+    rows, cols, position = AXES[axis]
+
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids, v = _dense(pdf, axis_rows, axis_cols)
+        ids, v = _in_matrix_order(pdf, *_dense(pdf, rows, cols), rows, position)
         merges = complete_linkage(dense_distances(v))
         return pd.DataFrame({"experiment_id": pdf["experiment_id"].iloc[0],
                              "step": np.arange(1, len(merges) + 1, dtype="int32"),
@@ -179,8 +184,7 @@ def _in_matrix_order(pdf: pd.DataFrame, ids: np.ndarray, v: np.ndarray, id_col:
 def _order_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     exp = pdf["experiment_id"].iloc[0]
     frames = []
-    for axis, rows, cols, position in (("gene", "gene_id", "sample_id", "gene_rank"),
-                                       ("sample", "sample_id", "gene_id", "sample_pos")):
+    for axis, (rows, cols, position) in AXES.items():
         ids, v = _in_matrix_order(pdf, *_dense(pdf, rows, cols), rows, position)
         order = leaf_order(complete_linkage(dense_distances(v)), len(ids))
         frames.append(pd.DataFrame({"experiment_id": exp, "axis": axis, "item_id": ids[order].astype(object),
@@ -196,28 +200,29 @@ def top_gene_pair_distances(cells: DataFrame, k: int = TOP_GENES) -> DataFrame:
     )
 
 
-def linkage_heights(cells: DataFrame, axis: str, k: int = TOP_GENES) -> DataFrame:
-    """Complete-linkage merge heights per experiment over the top genes (``axis='gene'``) or samples."""
-    z = _z_matrix(top_gene_zscores(cells, k))
-    rows, cols = ("gene_id", "sample_id") if axis == "gene" else ("sample_id", "gene_id")
-    return z.groupBy("experiment_id").applyInPandas(
-        _height_rows(rows, cols), "experiment_id STRING, step INT, height DOUBLE"
-    )
-
-
-def cluster_order(cells: DataFrame, samples: DataFrame, k: int = TOP_GENES) -> DataFrame:
-    """Dendrogram leaf order of the top genes and of the samples per experiment.
+def _positioned_z(cells: DataFrame, samples: DataFrame, k: int) -> DataFrame:
+    """Top-gene z values (null as 0) with each gene's variance rank and each sample's position.
 
-    Items are numbered as the heatmap's matrix holds them -- genes by
-    variance rank, samples by their position in the experiment -- because
-    the hierarchical clustering breaks ties and orders leaves by that index.
+    Clustering numbers items as the heatmap's matrix holds them -- genes by
+    variance rank, samples by position -- because ties between equal
+    distances are broken, and leaves ordered, by that index.
     """
     top = top_gene_zscores(cells, k).select(
         "experiment_id", "gene_id", "sample_id", "gene_rank", F.coalesce("z", F.lit(0.0)).alias("z")
     )
-    positions = samples.select("sample_id", F.col("pos").alias("sample_pos"))
-    z = top.join(positions, "sample_id", "left")
-    return z.groupBy("experiment_id").applyInPandas(
+    return top.join(samples.select("sample_id", F.col("pos").alias("sample_pos")), "sample_id", "left")
+
+
+def linkage_heights(cells: DataFrame, samples: DataFrame, axis: str, k: int = TOP_GENES) -> DataFrame:
+    """Complete-linkage merge heights per experiment over the top genes (``axis='gene'``) or samples."""
+    return _positioned_z(cells, samples, k).groupBy("experiment_id").applyInPandas(
+        _height_rows(axis), "experiment_id STRING, step INT, height DOUBLE"
+    )
+
+
+def cluster_order(cells: DataFrame, samples: DataFrame, k: int = TOP_GENES) -> DataFrame:
+    """Dendrogram leaf order of the top genes and of the samples per experiment (items in matrix order)."""
+    return _positioned_z(cells, samples, k).groupBy("experiment_id").applyInPandas(
         _order_rows, "experiment_id STRING, axis STRING, item_id STRING, leaf_pos INT"
     )
 
@@ -368,12 +373,14 @@ def top_gene_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 def gene_linkage_heights(spark: SparkSession, folder: str) -> DataFrame:
     """Complete-linkage merge heights of each experiment's top genes (the heatmap's row clustering)."""
-    return linkage_heights(_cells(spark, folder), "gene")
+    t = Tables(spark, folder)
+    return linkage_heights(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples, "gene")
 
 
 def sample_linkage_heights(spark: SparkSession, folder: str) -> DataFrame:
     """Complete-linkage merge heights of each experiment's samples over the scaled top-gene values (column clustering)."""
-    return linkage_heights(_cells(spark, folder), "sample")
+    t = Tables(spark, folder)
+    return linkage_heights(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples, "sample")
 
 
 def heatmap_cluster_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,9 +60,9 @@ def test_distances_and_clustering_run_on_edge_shapes(tables):
     d = {(r.sample_a, r.sample_b): r.genes for r in sample_pair_distances(cells, blocks=2).collect()}
     assert d[("s1", "s3")] == 2 and d[("s1", "s2")] == 3 and len(d) == 6
     assert top_gene_pair_distances(cells).count() == 3
-    heights = linkage_heights(cells, "sample").orderBy("step").collect()
+    heights = linkage_heights(cells, samples, "sample").orderBy("step").collect()
     assert [r.step for r in heights] == [1, 2, 3]
-    assert linkage_heights(cells, "gene").count() == 2
+    assert linkage_heights(cells, samples, "gene").count() == 2
     order = cluster_order(cells, samples).collect()
     assert sorted(r.item_id for r in order if r.axis == "sample") == ["s1", "s2", "s3", "s4"]
 

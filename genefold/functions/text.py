@@ -75,27 +75,70 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(strip_space(c) != "", _col(c))
 
 
-def r_text(c: Column | str) -> Column:
+def _r_number(x: Column) -> Column:
+    """A double as R writes it: 15 significant digits, trailing zeros dropped, and scientific notation
+    (``1e+05``) only when it is narrower than the fixed form (``123456`` stays fixed)."""
+    sci15 = F.format_string("%.14e", F.abs(x))
+    exponent = F.substring_index(sci15, "e", -1)
+    e = exponent.try_cast("int")
+    mant = F.regexp_replace(F.substring_index(sci15, "e", 1), r"\.?0+$", "")
+    digits = F.regexp_replace(mant, r"\.", "")
+    k = F.length(digits)
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    sci = F.concat(sign, mant, F.lit("e"), exponent)
+    whole = F.when(k <= e + 1, F.rpad(digits, e + 1, "0")).otherwise(F.substr(digits, F.lit(1), e + 1))
+    after = F.when(k > e + 1, F.concat(F.lit("."), F.substr(digits, e + 2, k))).otherwise(F.lit(""))
+    fixed = F.when(e >= 0, F.concat(sign, whole, after)).otherwise(
+        F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
+    )
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(x), F.lit("NaN"))
+        .when(x == float("inf"), F.lit("Inf"))
+        .when(x == float("-inf"), F.lit("-Inf"))
+        .when(x == 0, F.lit("0"))
+        .when(F.length(fixed) <= F.length(sci), fixed)
+        .otherwise(sci)
+    )
+
+
+def r_text(c: Column | str, dtype: str | None = None) -> Column:
     """Text form of a value as R's ``paste`` writes it: ``NA`` for missing, ``TRUE``/``FALSE``,
-    whole doubles without a decimal point."""
+    doubles with 15 significant digits (``32``, ``0.1``, ``1e+05``), anything else as its text.
+
+    ``dtype`` is the column's Spark type name (``double``, ``boolean``, ...); a
+    named column of a DataFrame can pass ``df.schema[name].dataType.typeName()``.
+    """
     col = _col(c)
-    return F.coalesce(col.cast("string"), F.lit("NA"))
+    if dtype in ("double", "float"):
+        text = _r_number(col.cast("double"))
+    elif dtype == "boolean":
+        text = F.when(col, F.lit("TRUE")).when(~col, F.lit("FALSE"))
+    else:
+        text = col.cast("string")
+    return F.coalesce(text, F.lit("NA"))
 
 
-def paste(*cols: Column | str, sep: str = "") -> Column:
-    """Variadic concatenation of the text forms (missing values read ``NA``)."""
-    return F.concat_ws(sep, *[r_text(c) for c in cols])
+def paste(*cols: Column | str, sep: str = "", types: dict[int, str] | None = None) -> Column:
+    """Variadic concatenation of R text forms (missing values read ``NA``).
+
+    ``types`` maps argument positions to Spark type names where R's form
+    differs from a plain cast (doubles, booleans).
+    """
+    types = types or {}
+    return F.concat_ws(sep, *[r_text(c, types.get(i)) for i, c in enumerate(cols)])
 
 
-def capitalize_first(c: Column | str) -> Column:
-    """Upper-case the first character of the whole value, not of each word."""
-    col = _col(c).cast("string")
+def capitalize_first(c: Column | str, dtype: str | None = None) -> Column:
+    """Upper-case the first character of the whole value (in its R text form), not of each word."""
+    col = r_text(c, dtype)
     return F.concat(F.upper(F.substring(col, 1, 1)), F.substring(col, 2, 1 << 30))
 
 
-def paste_capitalized(*cols: Column | str, sep: str = "") -> Column:
-    """Concatenation where each argument's first character is upper-cased."""
-    return F.concat_ws(sep, *[capitalize_first(c) for c in cols])
+def paste_capitalized(*cols: Column | str, sep: str = "", types: dict[int, str] | None = None) -> Column:
+    """Concatenation where each argument's first character is upper-cased; ``types`` as in ``paste``."""
+    types = types or {}
+    return F.concat_ws(sep, *[capitalize_first(c, types.get(i)) for i, c in enumerate(cols)])
 
 
 def overwrite_at(c: Column | str, pos: int, text: str) -> Column:

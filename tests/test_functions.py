@@ -68,6 +68,20 @@ def test_paste_helpers(spark):
     assert files.select(text.overwrite_at("f", 1, "F")).first()[0] == "File5"
 
 
+def test_r_text_forms(spark):
+    cases = [(32.0, "32"), (100000.0, "1e+05"), (123456.0, "123456"), (0.1, "0.1"), (1 / 3, "0.333333333333333"),
+             (1e-4, "1e-04"), (0.0001234, "0.0001234"), (1e15, "1e+15"), (-2.5, "-2.5"), (0.0, "0"),
+             (10000.0, "10000"), (1e300, "1e+300"), (float("nan"), "NaN"), (float("-inf"), "-Inf"), (None, "NA"),
+             (0.1 + 0.2, "0.3"), (-0.000012, "-1.2e-05"), (1e5 + 1, "100001")]
+    df = spark.createDataFrame([(x,) for x, _ in cases], "x double")
+    assert [r[0] for r in df.select(text.r_text("x", "double")).collect()] == [want for _, want in cases]
+    flags = spark.createDataFrame([(True,), (False,), (None,)], "b boolean")
+    assert [r[0] for r in flags.select(text.r_text("b", "boolean")).collect()] == ["TRUE", "FALSE", "NA"]
+    row = spark.createDataFrame([("test ", "with ", 32.0, None)], "a string, b string, c double, d boolean")
+    assert row.select(text.paste_capitalized("a", "b", "c", types={2: "double"})).first()[0] == "Test With 32"
+    assert row.select(text.paste("c", "d", sep="-", types={0: "double", 1: "boolean"})).first()[0] == "32-NA"
+
+
 def test_log_is_null_for_non_positive(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (-2.0,), (3.0,)], "x double")
     got = [r[0] for r in df.select(text.log_plus("x", 2.0, 1.0)).collect()]

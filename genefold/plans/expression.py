@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from genefold.functions.text import display_label, log_plus
+from genefold.functions.text import display_label, log_plus, r_text
 from genefold.operators.matrix import (
     column_distances,
     complete_linkage,
@@ -275,10 +275,10 @@ def write_heatmap(table: DataFrame, path: str) -> None:
 def write_wide_csv(wide: DataFrame, path: str) -> None:
     """One R-style labelled CSV per experiment: a header of sample ids, then one labelled row per gene.
 
-    Values are the aligned counts (``NA`` for a missing cell); the header row is
-    built from the experiment's own sample list.
+    Values are the aligned counts in R's text form (``NA`` for a missing cell);
+    the header row is built from the experiment's own sample list.
     """
-    values = F.concat_ws(",", F.transform("values", lambda v: F.coalesce(v.cast("string"), F.lit("NA"))))
+    values = F.concat_ws(",", F.transform("values", lambda v: r_text(v, "double")))
     label = F.concat(F.lit('"'), F.regexp_replace("label", '"', '""'), F.lit('"'))
     body = wide.select("experiment_id", F.lit(1).alias("_seq"), "gene_id", F.concat_ws(",", label, values).alias("line"))
     names = F.transform("sample_ids", lambda s: F.concat(F.lit('"'), s, F.lit('"')))

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genefold.functions.text import r_text
 from genefold.sources.tables import SCHEMAS
 from genefold.streaming.payload_ingest import run_ingest
 
@@ -115,11 +116,12 @@ def _quoted(c) -> F.Column:
 
 
 def labeled_csv_lines(wide: DataFrame, label: str, columns: list[str]) -> DataFrame:
-    """Lines of an R-style CSV: the quoted row label first, then the values; strings quoted, numbers bare, NA for null."""
+    """Lines of an R-style CSV: the quoted row label first, then the values; strings quoted, numbers bare
+    in R's text form (``1``, ``1.5``, ``1e+05``), ``TRUE``/``FALSE``, NA for null."""
     cells = [_quoted(label)]
     for c in columns:
-        dtype = wide.schema[c].dataType.simpleString()
-        text = _quoted(c) if dtype == "string" else F.col(c).cast("string")
+        dtype = wide.schema[c].dataType.typeName()
+        text = _quoted(c) if dtype == "string" else r_text(c, dtype)
         cells.append(F.coalesce(text, F.lit("NA")))
     return wide.select("*", F.concat_ws(",", *cells).alias("line"))
 

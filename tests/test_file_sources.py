@@ -49,6 +49,9 @@ def test_labeled_csv_and_delimited_lines(spark):
     lines = [r.line for r in labeled_csv_lines(df, "name", ["v", "s"]).orderBy("name").collect()]
     assert lines == ['"a",1.5,"x"', '"b",NA,"say ""hi"""']
     assert labeled_csv_header(["v", "s"]) == '"","v","s"'
+    # Whole doubles are written as R writes them, as in a saved matrix of vectors.
+    vectors = spark.createDataFrame([("myvector3a", 1.0, 45.0, 2.0)], "name string, A double, H double, I double")
+    assert labeled_csv_lines(vectors, "name", ["A", "H", "I"]).first().line == '"myvector3a",1,45,2'
     chrs = spark.createDataFrame([("chr2", "chr7", "chr7_b")], "a string, b string, c string")
     assert delimited_lines(chrs, ["a", "b", "c"]).first().line == '"chr2" "chr7" "chr7_b"'
 
@@ -60,5 +63,5 @@ def test_wide_csv_per_experiment(spark, scratch):
     )
     write_wide_csv(wide, f"{scratch}/wide")
     text = [ln for f in sorted(glob.glob(f"{scratch}/wide/experiment_id=E1/part-*")) for ln in open(f).read().splitlines()]
-    assert text == ['"","s2","s1"', '"One / g1",3.0,NA', '"g2",1.0,2.0']
+    assert text == ['"","s2","s1"', '"One / g1",3,NA', '"g2",1,2']
     assert F is not None

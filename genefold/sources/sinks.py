@@ -132,6 +132,10 @@ def labeled_csv_header(columns: list[str]) -> str:
 
 
 def delimited_lines(df: DataFrame, columns: list[str], sep: str = " ") -> DataFrame:
-    """Every value quoted and joined by ``sep`` (no header, no row labels), as R writes a character matrix."""
-    return df.select("*", F.concat_ws(sep, *[F.coalesce(_quoted(F.col(c).cast("string")), F.lit("NA"))
-                                             for c in columns]).alias("line"))
+    """Values joined by ``sep`` with no header or row labels, as R's ``write.table`` writes a matrix:
+    strings quoted, numbers bare in R's text form, NA for null."""
+    cells = []
+    for c in columns:
+        dtype = df.schema[c].dataType.typeName()
+        cells.append(F.coalesce(_quoted(c) if dtype == "string" else r_text(c, dtype), F.lit("NA")))
+    return df.select("*", F.concat_ws(sep, *cells).alias("line"))

@@ -54,6 +54,8 @@ def test_labeled_csv_and_delimited_lines(spark):
     assert labeled_csv_lines(vectors, "name", ["A", "H", "I"]).first().line == '"myvector3a",1,45,2'
     chrs = spark.createDataFrame([("chr2", "chr7", "chr7_b")], "a string, b string, c string")
     assert delimited_lines(chrs, ["a", "b", "c"]).first().line == '"chr2" "chr7" "chr7_b"'
+    mixed = spark.createDataFrame([("x", 2.0, None)], "a string, b double, c string")
+    assert delimited_lines(mixed, ["a", "b", "c"]).first().line == '"x" 2 NA'
 
 
 def test_wide_csv_per_experiment(spark, scratch):

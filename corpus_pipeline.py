@@ -8,9 +8,11 @@ than one stage.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from genefold.llm import quality_rules
+from genefold.llm import bpe, mixing, quality_rules, secrets, simhash
 from genefold.llm.common import read_landed, stored
 
 
@@ -19,8 +21,32 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return quality_rules.clean_documents(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return simhash.keep_one_each(docs)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace passwords, keys and tokens in the texts."""
+    return secrets.redact_secrets(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat small sources up to the target weights and put the documents in training order."""
+    return mixing.in_training_order(docs)
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Add the token ids of every document."""
+    return bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
+    ("simhash near-dedup", drop_near_duplicates),
+    ("secret scans", redact_secrets),
+    ("source mixing", mix_sources),
+    ("bpe encoding", encode_tokens),
 ]
 
 

@@ -17,8 +17,9 @@ from genefold.llm.common import SPACES, content_key, let, read_landed, words_of
 #: A line is boilerplate when at least this many different documents of the host hold it.
 MIN_DOCUMENTS = 30
 #: Copies of one document share all their lines.  A line is boilerplate only if the
-#: different documents make up at least this share of all that hold it.
-MIN_VARIETY = 0.5
+#: different documents make up at least this share of all that hold it: lightly edited
+#: copies stay far below it, and documents that are mostly boilerplate above it.
+MIN_VARIETY = 0.2
 #: A document is depleted when less than this share of its letters is left.
 MIN_LEFT = 0.3
 

@@ -17,9 +17,8 @@ from genefold.llm.common import SPACES, content_key, let, read_landed, words_of
 #: A line is boilerplate when at least this many different documents of the host hold it.
 MIN_DOCUMENTS = 30
 #: Copies of one document share all their lines.  A line is boilerplate only if the
-#: different documents make up at least this share of all that hold it: lightly edited
-#: copies stay far below it, and documents that are mostly boilerplate above it.
-MIN_VARIETY = 0.2
+#: different documents make up at least this share of all that hold it.
+MIN_VARIETY = 0.5
 #: A document is depleted when less than this share of its letters is left.
 MIN_LEFT = 0.3
 
@@ -76,8 +75,12 @@ def text_statistics(text: Column) -> Column:
 
 
 def _document_mark(text: Column) -> Column:
-    """The smallest hash of a word: copies of a document mostly share it, different documents rarely."""
-    return F.array_min(F.transform(words_of(text), lambda w: F.xxhash64(w)))
+    """The smallest and the largest hash of a word pair: copies mostly share both, different documents rarely.
+
+    Single words would not do, as most documents share the common ones.
+    """
+    pairs = let(words_of(text), lambda words: F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
+    return let(pairs, lambda hashes: F.xxhash64(F.array_min(hashes), F.array_max(hashes)))
 
 
 def _normal_lines(text: Column) -> Column:
@@ -94,7 +97,7 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source",
                       min_documents: int = MIN_DOCUMENTS, min_variety: float = MIN_VARIETY) -> DataFrame:
     """Lines that many different documents of a host share: ``host``, ``line`` (hash), ``documents``.
 
-    Documents with the same mark (the smallest hash of a word) count once, so the
+    Documents with the same mark count once, so the
     lines of a much-copied document are not taken for boilerplate.  Lines
     without letters are never boilerplate.
     """

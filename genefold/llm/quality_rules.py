@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genefold.llm.common import SPACES, content_key, let, read_landed, words_of
+from genefold.llm.common import SPACES, content_key, let, read_landed, stored, words_of
 
 #: A line is boilerplate when at least this many different documents of the host hold it.
 MIN_DOCUMENTS = 30
@@ -153,8 +153,9 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     of ``docs`` are ignored.
     """
     common = boilerplate_lines(docs, text, host, **limits)
-    depleted = shared_lines(docs, common, text, host).filter(F.col("left") < min_left).select(
-        "host", "key", F.lit(True).alias("depleted"))
+    # From a written table, the join can deal the copies of one text out to several tasks.
+    depleted = stored(shared_lines(docs, common, text, host).filter(F.col("left") < min_left).select(
+        "host", "key", F.lit(True).alias("depleted")), "depleted-texts")
     judged = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.coalesce(F.col(host), F.lit("")).alias("host"),
@@ -170,7 +171,7 @@ def clean_documents(docs: DataFrame, text: str = "text", host: str = "source",
                     min_left: float = MIN_LEFT, **limits) -> DataFrame:
     """The documents that pass, without their boilerplate lines; all columns stay, ``n_chars`` follows the text."""
     common = boilerplate_lines(docs, text, host, **limits)
-    shared = shared_lines(docs, common, text, host)
+    shared = stored(shared_lines(docs, common, text, host), "shared-lines")
     stats = text_statistics(F.col(text))
     rows = (
         docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(host), F.lit("")).alias("host"),

@@ -189,7 +189,8 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     """
     indexed = {r.kind for r in rules if trigram_query(r.pattern)}
     rows = docs.select(F.struct(*docs.columns).alias("row"), content_key(F.col(text)).alias("key"))
-    rows = rows.join(candidate_rules(docs, text, rules), "key", "left")
+    # From a written table, the join can deal the copies of one text out to several tasks.
+    rows = rows.join(stored(candidate_rules(docs, text, rules), "secret-candidates"), "key", "left")
     body = F.coalesce(F.col("row")[text], F.lit(""))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
     each = [

@@ -158,7 +158,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     placed = prints.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print"))
     named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = placed.join(named, "component").select("print", "component", "component_id")
+    # From a written table, the join can deal the copies of one text out to several tasks.
+    by_print = stored(placed.join(named, "component").select("print", "component", "component_id"), "simhash-groups")
     return row.join(by_print, "print").select("doc_id", "print", "row_key", "component", "component_id")
 
 

@@ -190,8 +190,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     marked = rows.join(copies, "key", "left")
     # One copy of each text is enough to find its windows elsewhere.
     once = marked.filter(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
-    found = repeated_windows(once.select("key", "text"), window)
-    result = marked.join(found, "key", "left").select(
+    # From a written table, the join can deal the copies of one text out to several tasks.
+    found = stored(repeated_windows(once.select("key", "text"), window).join(copies.select("key", "copied"), "key", "full"), "removals")
+    result = rows.join(found, "key", "left").select(
         "doc_id", _kept_words(F.col("text"), F.col("starts"), F.coalesce("copied", F.lit(False)), window).alias("r"))
     return result.select("doc_id", "r.*")
 

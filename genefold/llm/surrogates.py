@@ -131,7 +131,9 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
         docs.select(F.inline(let(F.struct(found.alias("found"), content_key(body).alias("key")), lambda d: F.transform(
             F.array_distinct(d["found"]), lambda v: F.struct(d["key"].alias("key"), v.alias("value")))))).distinct(), "entities")
     again = repeated_draws(mentions.select("value").distinct(), key)
-    attempts = mentions.join(again, "value").groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("attempts"))
+    # From a written table, the join can deal the copies of one text out to several tasks.
+    attempts = stored(mentions.join(again, "value").groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("attempts")), "surrogate-attempts")
     rows = docs.select(F.struct(*docs.columns).alias("row"), content_key(body).alias("key")).join(attempts, "key", "left")
     body = F.col("row")[text]
 

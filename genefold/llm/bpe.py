@@ -31,8 +31,9 @@ END = "\ue000"
 #: White space as the vocabulary's pattern takes it.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECES = regex.compile("'s|'t|'re|'ve|'m|'ll|'d|\\p{L}+|\\p{N}|[^" + WHITE + "\\p{L}\\p{N}]+")
-#: Words whose ids a Python worker remembers; older ones are forgotten by halves.
-REMEMBERED = 400_000
+#: Words whose ids, and token pairs whose compatibility, a Python worker remembers (some tens of MB);
+#: older words are forgotten by halves.
+REMEMBERED = 150_000
 
 
 def byte_characters() -> list[str]:
@@ -95,7 +96,7 @@ class WordBpe:
                         at = max(rank, a_since, b_since)
                         if at < a_until and at <= b_until:
                             known = False
-            if len(self.fits) >= 4 * REMEMBERED:
+            if len(self.fits) >= REMEMBERED:
                 self.fits.clear()
             self.fits[left, right] = known
         return known

@@ -148,7 +148,8 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield pd.DataFrame({"key": np.concatenate(keys), "hash": np.concatenate(hashes), "start": np.concatenate(starts)})
 
     seen = stored(texts.select("key", "text").mapInPandas(suspects, "key long, hash long, start int"), "repeated-windows")
-    twice = seen.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    # From a written table, the join can deal the places of one frequent window out to several tasks.
+    twice = stored(seen.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"), "frequent-windows")
     return seen.join(twice, "hash", "left_semi").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
 
 

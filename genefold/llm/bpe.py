@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,9 @@ END = "\ue000"
 #: White space as the vocabulary's pattern takes it.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECES = regex.compile("'s|'t|'re|'ve|'m|'ll|'d|\\p{L}+|\\p{N}|[^" + WHITE + "\\p{L}\\p{N}]+")
-#: Words whose ids, and token pairs whose compatibility, a Python worker remembers (some tens of MB);
+#: Words whose ids, and token pairs whose compatibility, a Python worker remembers (under 100 MB);
 #: older words are forgotten by halves.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 
 
 def byte_characters() -> list[str]:
@@ -160,12 +161,14 @@ def share_vocabulary(spark: SparkSession, path: str):
 def encode_texts(text: Column, vocabulary) -> Column:
     """The ids of a text column as an array; empty for null.  ``vocabulary`` comes from ``share_vocabulary``."""
 
-    def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _loaded(vocabulary)
         for texts in batches:
-            yield pd.Series([encoder.encode(t).astype(np.int32) for t in texts], dtype=object)
+            ids = [encoder.encode(t.as_py()).view(np.int32) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.zeros(0, dtype=np.int32))
 
-    return F.pandas_udf(each, "array<int>")(text)
+    return F.arrow_udf(each, "array<int>")(text)
 
 
 def decode_ids(ids: Column, vocabulary) -> Column:

@@ -32,11 +32,14 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return df.groupBy(*keys).agg(agg.alias("_pick")).select(*keys, "_pick._row.*")
 
 
-def first_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int,
+def first_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int | None,
                     rank_col: str | None = None) -> DataFrame:
-    """The first ``n`` rows per key by ``order`` (ties must be broken by ``order``)."""
+    """The first ``n`` rows per key by ``order`` (ties must be broken by ``order``); all rows if ``n`` is None."""
+    if n is None and rank_col is None:
+        return df
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    ranked = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    ranked = df.withColumn("_rn", F.row_number().over(w))
+    ranked = ranked if n is None else ranked.where(F.col("_rn") <= n)
     return ranked.withColumnRenamed("_rn", rank_col) if rank_col else ranked.drop("_rn")
 
 

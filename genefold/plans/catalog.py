@@ -9,6 +9,8 @@ never multiply the hit rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,22 @@ def last_protein_hits(catalog: DataFrame, proteins: DataFrame) -> DataFrame:
     )
 
 
+def protein_hit_lists(catalog: DataFrame, proteins: DataFrame) -> DataFrame:
+    """Every protein hit of each gene by (rank, accession), with the first and the last; an empty list without hits.
+
+    The lists are made once per symbol and organism, however many genes share them.
+    """
+    lists = proteins.groupBy("gene_symbol", F.col("organism").alias("species")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "uniprot_id"))), lambda h: h["uniprot_id"]).alias("ids")
+    )
+    ids = F.coalesce("ids", F.array().cast("array<string>"))
+    genes = catalog.select("ensembl_id", "gene_symbol", species_name("organism").alias("species"))
+    return genes.join(lists, ["gene_symbol", "species"], "left").select(
+        "ensembl_id", F.size(ids).alias("hits"), F.get(ids, F.lit(0)).alias("first_id"),
+        F.get(ids, F.size(ids) - 1).alias("last_id"), ids.alias("uniprot_ids"),
+    )
+
+
 def preferred_accessions(catalog: DataFrame, proteins: DataFrame) -> DataFrame:
     """Per gene, one accession for its canonical transcript.
 
@@ -63,11 +81,11 @@ def preferred_accessions(catalog: DataFrame, proteins: DataFrame) -> DataFrame:
     return joined.select("ensembl_id", "canonical_transcript", "uniprot_id")
 
 
-def matched_summaries(catalog: DataFrame, summaries: DataFrame, n: int = SUMMARY_HITS,
+def matched_summaries(catalog: DataFrame, summaries: DataFrame, n: int | None = SUMMARY_HITS,
                       fields: list[str] | None = None) -> DataFrame:
     """Up to ``n`` summary records per gene with the lowest (rank, entrez_id) for its symbol and organism.
 
-    ``fields`` are the record columns to return (all summary fields by default).
+    All matching records come back if ``n`` is None.  ``fields`` are the record columns to return (all summary fields by default).
     """
     records = summaries.where(F.col("gene_symbol").isNotNull()).withColumn("species", F.col("organism"))
     top = first_n_per_key(records, ["gene_symbol", "species"], ["rank", "entrez_id"], n)
@@ -93,7 +111,7 @@ def gene_xref_rows(catalog: DataFrame, summaries: DataFrame, proteins: DataFrame
     every protein of a gene.  ``mart_dataset`` is the first-initial dataset
     name of the gene's organism.
     """
-    entrez = matched_summaries(catalog, summaries, fields=[]).select(
+    entrez = matched_summaries(catalog, summaries, n=None, fields=[]).select(
         "ensembl_id", F.lit(XREF_ENTREZ).alias("xref_db"), F.col("entrez_id").alias("xref_id")
     )
     reviewed = proteins.where(F.coalesce(F.col("entry_type").contains(XREF_SWISSPROT), F.lit(False))).select(
@@ -144,20 +162,24 @@ def attribute_query(catalog: DataFrame, dataset: str, attributes: list[str], fil
 
 
 def whole_word(column: str, word: str) -> F.Column:
-    """Case-insensitive whole-word match (words are runs of letters and digits); false for null."""
-    pattern = r"(?i)(^|[^\p{L}\p{N}])" + word + r"([^\p{L}\p{N}]|$)"
+    """Case-insensitive match of ``word``, taken literally, between letters and digits; false for null."""
+    pattern = r"(?i)(^|[^\p{L}\p{N}])" + re.escape(word) + r"([^\p{L}\p{N}]|$)"
     return F.coalesce(F.col(column).rlike(pattern), F.lit(False))
 
 
-def search_records(records: DataFrame, organism: str, word: str, limit: int = SEARCH_LIMIT) -> DataFrame:
-    """AND of a fielded organism term and a free word: the first ``limit`` ids by rank, plus the total.
+def search_records(records: DataFrame, terms: list[tuple[str | None, str]], limit: int = SEARCH_LIMIT) -> DataFrame:
+    """Records that meet every ``(field, value)`` term: the first ``limit`` ids by rank, plus the total.
 
+    A term with a field wants that column to equal the value, whatever the
+    case; one without a field wants the value as a whole word of the summary.
     The total is a global count computed once as a scalar subquery (partial
     counts per task, one value), so the top rows need no join to carry it.
     """
-    hits = records.where(
-        F.coalesce(F.lower("organism") == organism.lower(), F.lit(False)) & whole_word("summary", word.lower())
-    ).select("entrez_id", "rank")
+    met = F.lit(True)
+    for field, value in terms:
+        same = whole_word("summary", value) if field is None else F.lower(F.col(field).cast("string")) == value.lower()
+        met = met & F.coalesce(same, F.lit(False))
+    hits = records.where(met).select("entrez_id", "rank")
     total = hits.select(F.count(F.lit(1))).scalar()
     return hits.orderBy("rank", "entrez_id").limit(limit).withColumn("total", total)
 
@@ -227,6 +249,12 @@ def match_proteins(spark: SparkSession, folder: str) -> DataFrame:
     return last_protein_hits(t.gene_catalog, t.protein_catalog)
 
 
+def gene_protein_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every protein hit of each catalog gene in result order, with the first and last to choose from."""
+    t = Tables(spark, folder)
+    return protein_hit_lists(t.gene_catalog, t.protein_catalog)
+
+
 def preferred_protein(spark: SparkSession, folder: str) -> DataFrame:
     """One preferred accession per gene's canonical transcript: first canonical hit, else last reviewed, else first."""
     t = Tables(spark, folder)
@@ -268,7 +296,7 @@ def mart_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_gene_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Human summary records mentioning kinases: the top twenty ids and the total."""
-    return search_records(Tables(spark, folder).summary_catalog, "Homo sapiens", "kinase")
+    return search_records(Tables(spark, folder).summary_catalog, [("organism", "Homo sapiens"), (None, "kinase")])
 
 
 def fetch_summary_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -227,6 +227,17 @@ def cluster_order(cells: DataFrame, samples: DataFrame, k: int = TOP_GENES) -> D
     )
 
 
+def _filled(cells: str, n: F.Column) -> F.Column:
+    """The values of ``(col_pos, value)`` cells in column order, null where one of the ``n`` columns has none.
+
+    Every column adds an empty cell that sorts just before its real one; the last cell of each column counts.
+    """
+    blank = F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(i.alias("col_pos"), F.lit(None).cast("double").alias("value")))
+    ordered = F.transform(F.array(F.sort_array(F.concat(F.col(cells), blank))), lambda both: F.filter(
+        both, lambda c, i: ~c["col_pos"].eqNullSafe(F.get(both, i + 1)["col_pos"])))
+    return F.transform(ordered[0], lambda c: c["value"])
+
+
 def wide_matrix(cells: DataFrame, samples: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per experiment and gene: its label and the counts in the experiment's sample order.
 
@@ -240,14 +251,36 @@ def wide_matrix(cells: DataFrame, samples: DataFrame, catalog: DataFrame) -> Dat
         )
     )
     placed = cells.join(order, ["experiment_id", "sample_id"], "inner")
-    rows = placed.groupBy("experiment_id", "gene_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_pos", "value"))).alias("_m")
-    )
+    rows = placed.groupBy("experiment_id", "gene_id").agg(F.collect_list(F.struct("col_pos", "value")).alias("_cells"))
     labels = catalog.select(F.col("ensembl_id").alias("gene_id"), "gene_symbol")
     out = rows.join(columns, "experiment_id", "inner").join(labels, "gene_id", "left")
     return out.select(
         "experiment_id", "gene_id", display_label("gene_symbol", "gene_id").alias("label"), "sample_ids",
-        F.transform(F.sequence(F.lit(1), F.size("sample_ids")), lambda i: F.col("_m")[i]).alias("values"),
+        _filled("_cells", F.size("sample_ids")).alias("values"),
+    )
+
+
+def clean_samples(samples: DataFrame) -> DataFrame:
+    """The sample sheet with uniform treatment and cell values, and a readable label per sample.
+
+    White space around values goes, treatments are in lower case, and an empty
+    cell line is null.  A label is treatment, cell line (``NA`` for null) and a
+    running number in column order, so none occurs twice in an experiment.
+    """
+
+    def trimmed(c: str) -> F.Column:
+        return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+    cleaned = samples.select(
+        "sample_id", "experiment_id", "pos", F.nullif(trimmed("cell"), F.lit("")).alias("cell"), F.lower(trimmed("dex")).alias("dex"),
+        F.col("cell").alias("_cell"), F.col("dex").alias("_dex"),
+    )
+    name = F.concat_ws("_", F.coalesce("dex", F.lit("NA")), F.coalesce("cell", F.lit("NA")))
+    number = F.row_number().over(Window.partitionBy("experiment_id", name).orderBy("pos", "sample_id"))
+    return cleaned.select(
+        "sample_id", "experiment_id", "pos", "cell", "dex", F.coalesce(F.col("dex").isin("trt", "untrt"), F.lit(False)).alias("known_dex"),
+        (~(F.col("dex").eqNullSafe(F.col("_dex")) & F.col("cell").eqNullSafe(F.col("_cell")))).alias("changed"),
+        F.concat_ws("_", name, number.cast("string")).alias("label"),
     )
 
 
@@ -389,6 +422,11 @@ def heatmap_cluster_order(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_order(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples)
 
 
+def clean_sample_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The sample sheet with clean treatment and cell values and a unique readable label per sample."""
+    return clean_samples(Tables(spark, folder).expression_samples)
+
+
 def expression_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Each experiment as a wide matrix: one row per gene with its label and counts aligned to the ordered sample ids."""
     t = Tables(spark, folder)

@@ -13,9 +13,13 @@ document is skipped, while a blank (white-space) one is kept and validates as
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 _NESTED = r"/([^/]+)/([^/]+)/([^/]+)\.json$"
 _FLAT = r"/([^/]+)/([^/]+)\.json$"
 
@@ -36,8 +40,11 @@ def read_payload_tree(spark: SparkSession, root: str, nested_sources: list[str]
         .select(F.col("content").cast("string").alias("body"), F.col("path"),
                 F.col("modificationTime").alias("mtime"))
     )
-    rel = F.substring_index(F.col("path"), root.rstrip("/").split("/")[-1] + "/", -1)
-    rel = F.concat(F.lit("/"), rel)
+    # Both paths without scheme and host; only the exact root is cut off, wherever its name occurs again.
+    base = re.sub(_SCHEME, "", root).rstrip("/")
+    base = base if base.startswith("/") or base != root.rstrip("/") else os.path.abspath(base)
+    path = F.regexp_replace("path", _SCHEME, "")
+    rel = F.when(F.startswith(path, F.lit(base + "/")), F.substring(path, len(base) + 1, F.length(path))).otherwise(path)
     src_nested = F.regexp_extract(rel, "^" + _NESTED[:-1] + "$", 1)
     src_flat = F.regexp_extract(rel, "^" + _FLAT[:-1] + "$", 1)
     is_nested = F.regexp_extract(rel, "^" + _NESTED[:-1] + "$", 1).isin(list(nested)) if nested else F.lit(False)
@@ -49,7 +56,8 @@ def read_payload_tree(spark: SparkSession, root: str, nested_sources: list[str]
         F.xxhash64("path", "mtime").alias("payload_id"), source.alias("source"), gene.alias("gene_key"),
         record.alias("record_key"), F.col("mtime").alias("fetched_at"), "body",
     )
-    return rows.where(F.col("source") != "")
+    # A file that lies at another depth has no keys: it stays, with empty ones, for the caller to reject.
+    return rows
 
 
 def write_payload_tree(payloads: DataFrame, path: str) -> None:

@@ -59,11 +59,11 @@ def write_ordered_table(df: DataFrame, path: str, order: Sequence[str]) -> None:
 
 def write_text_per_group(lines: DataFrame, path: str, group: str, order: Sequence[str], header: str,
                          line_col: str = "line") -> None:
-    """One folder of text files per ``group`` value: a header line, then the lines in ``order``.
+    """One text file per ``group`` value, in a folder of its own: a header line, then the lines in ``order``.
 
-    The header is a row sorted before every data row of its group; range
-    partitioning on ``(group, order)`` keeps a large group split over several
-    ordered part files, with the header in the first.
+    The header is a row sorted before every data row of its group.  A group is
+    written by one task, so it suits groups of bounded size, such as the
+    requested ids of one run.
     """
     data = lines.select(group, F.lit(1).alias("_seq"), *order, line_col)
     heads = lines.select(group).distinct().select(
@@ -72,7 +72,7 @@ def write_text_per_group(lines: DataFrame, path: str, group: str, order: Sequenc
     )
     keys = [group, "_seq", *order]
     both = data.unionByName(heads)
-    (both.repartitionByRange(*keys).sortWithinPartitions(*keys).select(group, line_col)
+    (both.repartition(group).sortWithinPartitions(*keys).select(group, line_col)
      .write.mode("overwrite").partitionBy(group).text(path))
 
 

@@ -45,6 +45,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The path of a landed table for a streaming read.
+
+    A file stream wants a folder or a pattern; this pattern matches only the
+    table itself, be it one file or a folder of part files.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

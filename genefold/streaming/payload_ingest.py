@@ -12,15 +12,13 @@ double counting.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from genefold.session import work_path
+from genefold.session import fresh_work_path
 from genefold.sources.payloads import KEY_COLUMNS, payload_status, usable
-from genefold.sources.tables import SCHEMAS
+from genefold.sources.tables import SCHEMAS, stream_path
 from genefold.streaming.updates import compact_if_due, latest_updates, write_update_batch
 
 CURRENT_SCHEMA = (
@@ -29,12 +27,10 @@ CURRENT_SCHEMA = (
 )
 
 
-def payload_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def payload_stream(spark: SparkSession, source_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed payload files (Parquet, ``raw_payloads`` schema) read as a stream."""
     reader = spark.readStream.schema(SCHEMAS["raw_payloads"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -75,31 +71,23 @@ def quarantine_table(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["raw_payloads"]).parquet(f"{store}/quarantine")
 
 
-def run_ingest(spark: SparkSession, source_dir: str, store: str, file_glob: str | None = None,
+def run_ingest(spark: SparkSession, source_dir: str, store: str,
                max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Process every payload file available now (resuming from the checkpoint) and return the current table.
 
     The update log is compacted once ``compact_every`` batches have piled up
     since its last snapshot.
     """
-    queries = start_ingest(payload_stream(spark, source_dir, file_glob, max_files_per_trigger), store)
+    queries = start_ingest(payload_stream(spark, source_dir, max_files_per_trigger), store)
     for q in queries:
         q.awaitTermination()
     compact_if_due(spark, f"{store}/current_updates", KEY_COLUMNS, CURRENT_SCHEMA, every=compact_every)
     return current_table(spark, store)
 
 
-def store_for(spark: SparkSession, name: str, source: str) -> str:
-    """A stable store folder for one stream over one source (so reruns resume).
+def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed ``raw_payloads`` table into a new store and return the resulting current payload table.
 
-    The version segment changes whenever the streams' state layout changes,
-    so a store written under an older layout is never resumed by newer code.
+    ``run_ingest`` with a store of one's own resumes where the last call stopped.
     """
-    digest = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return work_path(spark, "streams", name, "v2", digest)
-
-
-def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed ``raw_payloads`` table and return the resulting current payload table."""
-    store = store_for(spark, "payload_ingest", folder)
-    return run_ingest(spark, folder, store, file_glob="raw_payloads.parquet")
+    return run_ingest(spark, stream_path(folder, "raw_payloads"), fresh_work_path(spark, "streams", "payload_ingest"))

@@ -13,19 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from genefold.functions.text import is_gene_id, normalized_id
-from genefold.sources.tables import SCHEMAS
-from genefold.streaming.payload_ingest import store_for
+from genefold.session import fresh_work_path
+from genefold.sources.tables import SCHEMAS, stream_path
 from genefold.streaming.updates import compact_if_due, latest_updates, write_update_batch
 
 TOTALS_SCHEMA = "run_id BIGINT, requests BIGINT, invalid BIGINT, first_at TIMESTAMP, last_at TIMESTAMP"
 DISTINCT_SCHEMA = "run_id BIGINT, distinct_valid BIGINT"
 
 
-def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
+def request_stream(spark: SparkSession, source_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["gene_requests"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -67,13 +65,13 @@ def run_totals(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def run_request_totals(spark: SparkSession, source_dir: str, store: str, file_glob: str | None = None,
+def run_request_totals(spark: SparkSession, source_dir: str, store: str,
                        max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Process every request file available now (resuming from checkpoints) and return per-run totals.
 
     Each update log is compacted once ``compact_every`` batches have piled up since its last snapshot.
     """
-    for q in start_run_totals(request_stream(spark, source_dir, file_glob, max_files_per_trigger), store):
+    for q in start_run_totals(request_stream(spark, source_dir, max_files_per_trigger), store):
         q.awaitTermination()
     compact_if_due(spark, f"{store}/totals", ["run_id"], TOTALS_SCHEMA, every=compact_every)
     compact_if_due(spark, f"{store}/distinct_valid", ["run_id"], DISTINCT_SCHEMA, every=compact_every)
@@ -81,6 +79,5 @@ def run_request_totals(spark: SparkSession, source_dir: str, store: str, file_gl
 
 
 def stream_request_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the landed ``gene_requests`` table and return per-run totals."""
-    store = store_for(spark, "request_runs", folder)
-    return run_request_totals(spark, folder, store, file_glob="gene_requests.parquet")
+    """Stream the landed ``gene_requests`` table into a new store and return per-run totals."""
+    return run_request_totals(spark, stream_path(folder, "gene_requests"), fresh_work_path(spark, "streams", "request_runs"))

@@ -43,9 +43,8 @@ def test_text_per_group_has_header_then_ordered_lines(spark, scratch):
     lines = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (2, 2, "x"), (1, 2, "b")], "g long, pos int, line string")
     write_text_per_group(lines, f"{scratch}/out", "g", ["pos"], "HEADER")
     for g, expected in ((1, ["HEADER", "a", "b", "c"]), (2, ["HEADER", "x"])):
-        files = sorted(glob.glob(f"{scratch}/out/g={g}/part-*"))
-        text = [ln for f in files for ln in open(f).read().splitlines()]
-        assert text == expected
+        (file,) = glob.glob(f"{scratch}/out/g={g}/part-*")
+        assert open(file).read().splitlines() == expected
 
 
 def test_run_reports_round_trip(spark, data_dir, scratch):
@@ -56,8 +55,8 @@ def test_run_reports_round_trip(spark, data_dir, scratch):
     assert stored.count() == report.count()
     runs = [r.run_id for r in report.select("run_id").distinct().collect()]
     for run in runs:
-        files = sorted(glob.glob(f"{scratch}/integration_tsv/run_id={run}/part-*"))
-        text = [ln for f in files for ln in open(f).read().splitlines()]
+        (file,) = glob.glob(f"{scratch}/integration_tsv/run_id={run}/part-*")
+        text = open(file).read().splitlines()
         assert text[0] == tsv_header()
         assert len(text) - 1 == report.where(F.col("run_id") == run).count()
         assert all(len(ln.split("\t")) == 17 for ln in text)

@@ -100,45 +100,44 @@ def dense_cells(rows: np.ndarray, cols: np.ndarray, values: np.ndarray) -> tuple
 
 
 def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Partial squared differences and shared-row counts for all column pairs of one row block."""
-    group = pdf["group_id"].iloc[0]
+    """Partial squared differences and shared-row counts for the column pairs of one row block and pair of tiles."""
     _, cols, v, present = dense_cells(pdf["row_id"].to_numpy(), pdf["col_id"].to_numpy(), pdf["value"].to_numpy())
-    out_a, out_b, out_sq, out_n = [], [], [], []
-    for i in range(len(cols) - 1):
-        both = present[:, i : i + 1] & present[:, i + 1 :]
-        d = (v[:, i : i + 1] - v[:, i + 1 :]) * both
-        out_a.append(np.repeat(cols[i], len(cols) - 1 - i))
-        out_b.append(cols[i + 1 :])
-        out_sq.append((d * d).sum(axis=0))
-        out_n.append(both.sum(axis=0))
-    if not out_a:
-        return pd.DataFrame({"group_id": pd.Series([], dtype=object), "a": pd.Series([], dtype=object),
-                             "b": pd.Series([], dtype=object), "sq": pd.Series([], dtype="float64"),
-                             "shared": pd.Series([], dtype="int64")})
+    low, high = pdf["_low"].iloc[0], pdf["_high"].iloc[0]
+    in_low = np.isin(cols, pdf.loc[pdf["_tile"] == low, "col_id"].unique())
+    places = np.arange(len(cols))
+    a, b, sq, shared = [places[:0]], [places[:0]], [np.zeros(0)], [places[:0]]
+    for i in places[in_low]:
+        others = places[i + 1 :] if low == high else places[~in_low]
+        both = present[:, [i]] & present[:, others]
+        d = (v[:, [i]] - v[:, others]) * both
+        a.append(np.minimum(i, others))
+        b.append(np.maximum(i, others))
+        sq.append((d * d).sum(axis=0))
+        shared.append(both.sum(axis=0))
     return pd.DataFrame({
-        "group_id": group,
-        "a": np.concatenate(out_a),
-        "b": np.concatenate(out_b),
-        "sq": np.concatenate(out_sq),
-        "shared": np.concatenate(out_n).astype("int64"),
+        "group_id": pdf["group_id"].iloc[0],
+        "a": cols[np.concatenate(a)].astype(object),
+        "b": cols[np.concatenate(b)].astype(object),
+        "sq": np.concatenate(sq),
+        "shared": np.concatenate(shared).astype("int64"),
     })
 
 
-# Dense cells (block rows x group columns) one distance task may hold.
+# Dense cells (block rows x the columns of two tiles) one distance task may hold, and the columns of a tile.
 DENSE_CELLS_PER_BLOCK = 4_000_000
+COLUMNS_PER_TILE = 512
 
 
-def column_distances(cells: DataFrame, group: str, row: str, col: str, value: str,
-                     blocks: int | None = None, dense_cells_per_block: int = DENSE_CELLS_PER_BLOCK) -> DataFrame:
+def column_distances(cells: DataFrame, group: str, row: str, col: str, value: str, blocks: int | None = None,
+                     dense_cells_per_block: int = DENSE_CELLS_PER_BLOCK, columns_per_tile: int = COLUMNS_PER_TILE) -> DataFrame:
     """Euclidean distance between every pair of columns a < b within each group, over rows present in both.
 
     Returns ``(group, a, b, shared, distance)`` for pairs with at least one
-    shared row.  Rows are hashed into blocks
-    per group; each block task holds its rows for all of the group's columns.
-    The number of blocks follows each group's size: (distinct rows x distinct
-    columns) / ``dense_cells_per_block``, from sketches of one aggregation
-    pass, so a group holding a large share of the table is spread over as many
-    tasks as it needs.  ``blocks`` fixes the count instead.
+    shared row.  Rows are hashed into blocks and columns into tiles per group;
+    a task holds one row block for two tiles, so neither many rows nor many
+    columns of one group end up in a single task.  The numbers of blocks and
+    tiles follow each group's size, from sketches of one aggregation pass.
+    ``blocks`` fixes the number of row blocks instead.
     """
     prepared = cells.select(
         F.col(group).cast("string").alias("group_id"),
@@ -146,19 +145,19 @@ def column_distances(cells: DataFrame, group: str, row: str, col: str, value: st
         F.col(col).cast("string").alias("col_id"),
         F.col(value).cast("double").alias("value"),
     )
-    if blocks is None:
-        sizes = prepared.groupBy("group_id").agg(
-            F.approx_count_distinct("row_id").alias("_rows"), F.approx_count_distinct("col_id").alias("_cols")
-        ).select("group_id", F.greatest(
-            F.lit(1), F.ceil(F.col("_rows") * F.col("_cols") / F.lit(dense_cells_per_block))
-        ).alias("_blocks"))
-        prepared = prepared.join(sizes, "group_id", "inner")
-    else:
-        prepared = prepared.withColumn("_blocks", F.lit(blocks))
-    prepared = prepared.withColumn("_block", F.pmod(F.xxhash64("row_id"), F.col("_blocks"))).drop("_blocks")
-    partial = prepared.groupBy("group_id", "_block").applyInPandas(
-        lambda pdf: _block_pair_sums(pdf.drop(columns=["_block"])), PAIR_SCHEMA
+    n_rows, n_cols = F.approx_count_distinct("row_id"), F.approx_count_distinct("col_id")
+    held = n_rows * F.least(n_cols, F.lit(2 * columns_per_tile))
+    sizes = prepared.groupBy("group_id").agg(
+        F.ceil(n_cols / columns_per_tile).cast("int").alias("_tiles"),
+        (F.greatest(F.lit(1), F.ceil(held / dense_cells_per_block)) if blocks is None else F.lit(blocks)).alias("_blocks"),
     )
+    placed = prepared.join(sizes, "group_id", "inner").select(
+        "group_id", "row_id", "col_id", "value", F.pmod(F.xxhash64("row_id"), F.col("_blocks")).alias("_block"),
+        F.pmod(F.xxhash64("col_id"), F.col("_tiles")).cast("int").alias("_tile"),
+        F.explode(F.sequence(F.lit(0), F.greatest(F.lit(1), "_tiles") - 1)).alias("_other"),
+    )
+    tiled = placed.withColumn("_low", F.least("_tile", "_other")).withColumn("_high", F.greatest("_tile", "_other")).drop("_other")
+    partial = tiled.groupBy("group_id", "_block", "_low", "_high").applyInPandas(_block_pair_sums, PAIR_SCHEMA)
     summed = partial.groupBy("group_id", "a", "b").agg(F.sum("sq").alias("sq"), F.sum("shared").alias("shared"))
     # A pair meets in a block whenever both columns have rows there; only pairs sharing a row have a distance.
     return summed.where(F.col("shared") > 0).select(

@@ -2,29 +2,17 @@
 
 Cells are long ``(experiment_id, gene_id, sample_id, value)`` rows.  Every
 statistic is a grouped aggregation keyed by experiment, so experiments spread
-across the cluster; only the heatmap's final clustering works on a dense
-matrix, and that matrix is bounded (the top genes of one experiment by its
-samples).
+across the cluster; distances and clustering split large experiments further.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genefold.functions.text import display_label, log_plus, r_text
-from genefold.operators.matrix import (
-    column_distances,
-    complete_linkage,
-    dense_cells,
-    dense_distances,
-    exact_variance,
-    leaf_order,
-    low_median,
-    row_zscores,
-)
+from genefold.operators.linkage import dendrogram_leaves, merge_clusters, stored
+from genefold.operators.matrix import column_distances, exact_variance, low_median, row_zscores
 from genefold.operators.ranking import first_n_per_key, rows_at_max
 from genefold.sources.sinks import replace_table
 from genefold.sources.tables import Tables
@@ -132,99 +120,71 @@ def sample_pair_distances(cells: DataFrame, blocks: int | None = None) -> DataFr
                     F.col("shared").alias("genes"), "distance")
 
 
-# Largest axis clustered in one task: linkage keeps an m x m distance matrix and takes m - 1 steps.
-MAX_CLUSTERED_ITEMS = 5_000
+def scaled_grid(cells: DataFrame, samples: DataFrame, k: int = TOP_GENES) -> DataFrame:
+    """The heatmap's matrix without gaps: a row for every sample and top gene of an experiment.
 
-
-def _dense(pdf: pd.DataFrame, rows: str, cols: str) -> tuple[np.ndarray, np.ndarray]:
-    """The z matrix of one experiment, ``rows`` by ``cols``; refuses an axis too large to cluster exactly."""
-    m = pdf[rows].nunique()
-    if m > MAX_CLUSTERED_ITEMS:
-        raise ValueError(f"{m} items on the clustered axis {rows!r} exceed {MAX_CLUSTERED_ITEMS}; "
-                         "exact linkage needs the full distance matrix in one task")
-    ids, _, v, _ = dense_cells(pdf[rows].to_numpy(), pdf[cols].to_numpy(), pdf["z"].to_numpy())
-    return ids, v
-
-
-def _z_matrix(z: DataFrame) -> DataFrame:
-    """Top-gene z values of every (experiment, gene, sample) with a null z as 0."""
-    return z.select("experiment_id", "gene_id", "sample_id", F.coalesce("z", F.lit(0.0)).alias("z"))
-
-
-def _gene_distance_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    ids, v = _dense(pdf, "gene_id", "sample_id")
-    d = dense_distances(v)
-    a, b = np.triu_indices(len(ids), 1)
-    return pd.DataFrame({"experiment_id": pdf["experiment_id"].iloc[0], "gene_a": ids[a].astype(object),
-                         "gene_b": ids[b].astype(object), "distance": d[a, b].astype("float64")})
-
-
-AXES = {"gene": ("gene_id", "sample_id", "gene_rank"), "sample": ("sample_id", "gene_id", "sample_pos")}
-
-
-def _height_rows(axis: str):
-    rows, cols, position = AXES[axis]
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids, v = _in_matrix_order(pdf, *_dense(pdf, rows, cols), rows, position)
-        merges = complete_linkage(dense_distances(v))
-        return pd.DataFrame({"experiment_id": pdf["experiment_id"].iloc[0],
-                             "step": np.arange(1, len(merges) + 1, dtype="int32"),
-                             "height": np.array([h for _, _, h in merges], dtype="float64")})
-    return fn
-
-
-def _in_matrix_order(pdf: pd.DataFrame, ids: np.ndarray, v: np.ndarray, id_col: str, order_col: str):
-    """Rows of a dense matrix re-ordered by each id's position column (then id), as the heatmap lays them out."""
-    position = pdf.groupby(id_col)[order_col].min().reindex(ids).to_numpy()
-    perm = np.lexsort((ids, position))
-    return ids[perm], v[perm]
-
-
-def _order_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    exp = pdf["experiment_id"].iloc[0]
-    frames = []
-    for axis, (rows, cols, position) in AXES.items():
-        ids, v = _in_matrix_order(pdf, *_dense(pdf, rows, cols), rows, position)
-        order = leaf_order(complete_linkage(dense_distances(v)), len(ids))
-        frames.append(pd.DataFrame({"experiment_id": exp, "axis": axis, "item_id": ids[order].astype(object),
-                                    "leaf_pos": np.arange(1, len(order) + 1, dtype="int32")}))
-    return pd.concat(frames, ignore_index=True)
+    ``z`` is 0 where it is null or the cell is missing.  ``gene_no`` is the
+    gene's variance rank and ``sample_no`` the sample's place by position, then
+    id.  An experiment without top genes has one row per sample, with a null gene.
+    """
+    numbered = samples.where(F.col("experiment_id").isNotNull()).select(
+        "experiment_id", "sample_id",
+        F.row_number().over(Window.partitionBy("experiment_id").orderBy("pos", "sample_id")).alias("sample_no"))
+    scaled = top_gene_zscores(cells, k).select("experiment_id", "gene_id", "sample_id", "z")
+    top = top_variable(cells, k).select("experiment_id", "gene_id", F.col("rank").alias("gene_no"))
+    grid = numbered.join(top, "experiment_id", "left").join(scaled, ["experiment_id", "gene_id", "sample_id"], "left")
+    return grid.withColumn("z", F.coalesce("z", F.lit(0.0)))
+
+
+def top_gene_pair_distances(cells: DataFrame, samples: DataFrame, k: int = TOP_GENES) -> DataFrame:
+    """Distances between each experiment's top genes over their row-scaled values in all samples."""
+    grid = scaled_grid(cells, samples, k).where(F.col("gene_id").isNotNull())
+    return column_distances(grid, "experiment_id", "sample_id", "gene_id", "z").select(
+        "experiment_id", F.col("a").alias("gene_a"), F.col("b").alias("gene_b"), "distance")
+
+
+def _merges(grid: DataFrame, axis: str) -> DataFrame:
+    """Complete-linkage merges of the grid's genes or samples; distances are rounded to 9 decimals."""
+    if axis == "gene":
+        items, alike = grid.where(F.col("gene_id").isNotNull()), None
+    else:
+        # Samples with equal columns, such as all without cells, merge at height 0 before anything else.
+        columns = grid.groupBy("experiment_id", "sample_no").agg(
+            F.sort_array(F.collect_list(F.struct("gene_no", "z"))).alias("column"))
+        keyed = columns.select("experiment_id", "sample_no", F.sha2(F.to_json("column"), 256).alias("key"))
+        first = keyed.groupBy("experiment_id", "key").agg(F.min("sample_no").alias("low"))
+        alike = keyed.join(first, ["experiment_id", "key"]).where("sample_no > low").select(
+            F.col("experiment_id").alias("group_id"), "low", F.col("sample_no").alias("high"), F.lit(0.0).alias("height"))
+        items = grid.join(first.select("experiment_id", F.col("low").alias("sample_no")), ["experiment_id", "sample_no"], "left_semi")
+    other = {"gene": "sample_no", "sample": "gene_no"}[axis]
+    d = column_distances(items.withColumn(other, F.coalesce(other, F.lit(0))), "experiment_id", other, f"{axis}_no", "z")
+    a, b = F.col("a").cast("int"), F.col("b").cast("int")
+    merges = merge_clusters(d.select(F.col("experiment_id").alias("group_id"), F.least(a, b).alias("low"),
+                                     F.greatest(a, b).alias("high"), F.round("distance", 9).alias("height")))
+    return merges if alike is None else merges.union(alike)
 
 
-def top_gene_pair_distances(cells: DataFrame, k: int = TOP_GENES) -> DataFrame:
-    """Distances between each experiment's top genes over their row-scaled values (one task per experiment)."""
-    z = _z_matrix(top_gene_zscores(cells, k))
-    return z.groupBy("experiment_id").applyInPandas(
-        _gene_distance_rows, "experiment_id STRING, gene_a STRING, gene_b STRING, distance DOUBLE"
-    )
+def linkage_heights(cells: DataFrame, samples: DataFrame, axis: str, k: int = TOP_GENES) -> DataFrame:
+    """Complete-linkage merge heights per experiment over the top genes (``axis='gene'``) or all samples."""
+    order = Window.partitionBy("group_id").orderBy("height", "low", "high")
+    return _merges(stored(scaled_grid(cells, samples, k)), axis).select(
+        F.col("group_id").alias("experiment_id"), F.row_number().over(order).alias("step"), "height")
 
 
-def _positioned_z(cells: DataFrame, samples: DataFrame, k: int) -> DataFrame:
-    """Top-gene z values (null as 0) with each gene's variance rank and each sample's position.
+def cluster_order(cells: DataFrame, samples: DataFrame, k: int = TOP_GENES) -> DataFrame:
+    """Dendrogram leaf order of the top genes and of all samples per experiment (items in matrix order).
 
-    Clustering numbers items as the heatmap's matrix holds them -- genes by
-    variance rank, samples by position -- because ties between equal
-    distances are broken, and leaves ordered, by that index.
+    An experiment without top genes has no heatmap and no rows.
     """
-    top = top_gene_zscores(cells, k).select(
-        "experiment_id", "gene_id", "sample_id", "gene_rank", F.coalesce("z", F.lit(0.0)).alias("z")
-    )
-    return top.join(samples.select("sample_id", F.col("pos").alias("sample_pos")), "sample_id", "left")
+    grid = stored(scaled_grid(cells, samples, k).where(F.col("gene_id").isNotNull()))
 
+    def leaves(axis: str) -> DataFrame:
+        items = grid.select(
+            F.col("experiment_id").alias("group_id"), F.col(f"{axis}_no").alias("no"), F.col(f"{axis}_id").alias("item_id")).distinct()
+        return dendrogram_leaves(items, _merges(grid, axis)).select(
+            F.col("group_id").alias("experiment_id"), F.lit(axis).alias("axis"), "item_id", "leaf_pos")
 
-def linkage_heights(cells: DataFrame, samples: DataFrame, axis: str, k: int = TOP_GENES) -> DataFrame:
-    """Complete-linkage merge heights per experiment over the top genes (``axis='gene'``) or samples."""
-    return _positioned_z(cells, samples, k).groupBy("experiment_id").applyInPandas(
-        _height_rows(axis), "experiment_id STRING, step INT, height DOUBLE"
-    )
-
-
-def cluster_order(cells: DataFrame, samples: DataFrame, k: int = TOP_GENES) -> DataFrame:
-    """Dendrogram leaf order of the top genes and of the samples per experiment (items in matrix order)."""
-    return _positioned_z(cells, samples, k).groupBy("experiment_id").applyInPandas(
-        _order_rows, "experiment_id STRING, axis STRING, item_id STRING, leaf_pos INT"
-    )
+    return leaves("gene").union(leaves("sample"))
 
 
 def _filled(cells: str, n: F.Column) -> F.Column:
@@ -401,7 +361,8 @@ def sample_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_gene_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Euclidean distances between each experiment's top fifty genes over their row-scaled values."""
-    return top_gene_pair_distances(_cells(spark, folder))
+    t = Tables(spark, folder)
+    return top_gene_pair_distances(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples)
 
 
 def gene_linkage_heights(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def test_distances_and_clustering_run_on_edge_shapes(tables):
     cells = valid_cells(counts, samples)
     d = {(r.sample_a, r.sample_b): r.genes for r in sample_pair_distances(cells, blocks=2).collect()}
     assert d[("s1", "s3")] == 2 and d[("s1", "s2")] == 3 and len(d) == 6
-    assert top_gene_pair_distances(cells).count() == 3
+    assert top_gene_pair_distances(cells, samples).count() == 3
     heights = linkage_heights(cells, samples, "sample").orderBy("step").collect()
     assert [r.step for r in heights] == [1, 2, 3]
     assert linkage_heights(cells, samples, "gene").count() == 2

@@ -16,9 +16,11 @@ from genefold.llm.common import SPACES, content_key, let, read_landed, stored, w
 
 #: A line is boilerplate when at least this many different documents of the host hold it.
 MIN_DOCUMENTS = 30
-#: Copies of one document share all their lines.  A line is boilerplate only if the
-#: different documents make up at least this share of all that hold it.
+#: Copies of one document share most of their lines.  A line is boilerplate only if the
+#: different documents make up at least this share of the different texts that hold it.
 MIN_VARIETY = 0.5
+#: Texts with a smaller share of letters outside frequent lines are copies and do not count.
+MIN_OWN = 0.05
 #: A document is depleted when less than this share of its letters is left.
 MIN_LEFT = 0.3
 
@@ -74,15 +76,6 @@ def text_statistics(text: Column) -> Column:
     )
 
 
-def _document_mark(text: Column) -> Column:
-    """The smallest and the largest hash of a word pair: copies mostly share both, different documents rarely.
-
-    Single words would not do, as most documents share the common ones.
-    """
-    pairs = let(words_of(text), lambda words: F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
-    return let(pairs, lambda hashes: F.xxhash64(F.array_min(hashes), F.array_max(hashes)))
-
-
 def _normal_lines(text: Column) -> Column:
     """Each line in lower case with runs of anything but letters as one space."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\n]+", " ")
@@ -93,51 +86,63 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(line)
 
 
-def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source",
-                      min_documents: int = MIN_DOCUMENTS, min_variety: float = MIN_VARIETY) -> DataFrame:
-    """Lines that many different documents of a host share: ``host``, ``line`` (hash), ``documents``.
+def _line_rows(docs: DataFrame, text: str, host: str) -> DataFrame:
+    """``host``, ``key`` of the text, ``line`` (hash), ``letters`` and the extreme hashes of its word pairs, for each line with letters."""
 
-    Documents with the same mark count once, so the
-    lines of a much-copied document are not taken for boilerplate.  Lines
-    without letters are never boilerplate.
-    """
-    # The mark is bound inside the generator, so it is computed once per document and not once per line.
-    hashes = F.transform(F.filter(_normal_lines(F.col(text)), lambda x: x != ""), _line_key)
-    lines = docs.select(
+    def described(line: Column, key: Column) -> Column:
+        pairs = let(F.split(line, " "), lambda words: F.transform(
+            words, lambda w, i: F.xxhash64(w, F.get(words, (i + 1) % F.size(words)))))
+        return let(pairs, lambda hashes: F.struct(
+            key.alias("key"), _line_key(line).alias("line"), F.length(line).cast("long").alias("letters"),
+            F.array_min(hashes).alias("smallest"), F.array_max(hashes).alias("largest")))
+
+    filled = F.filter(_normal_lines(F.col(text)), lambda x: x != "")
+    return docs.select(
         F.coalesce(F.col(host), F.lit("")).alias("host"),
-        F.inline(let(_document_mark(F.col(text)), lambda mark: F.transform(
-            F.array_distinct(hashes), lambda x: F.struct(x.alias("line"), mark.alias("mark"))))),
-    )
-    return (
-        lines.groupBy("host", "line", "mark")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("documents"), F.sum("copies").alias("copies"))
-        .filter((F.col("documents") >= min_documents) & (F.col("documents") >= min_variety * F.col("copies")))
-        .select("host", "line", "documents")
+        F.inline(let(content_key(F.col(text)), lambda key: F.transform(filled, lambda x: described(x, key)))),
     )
 
 
-def shared_lines(docs: DataFrame, common: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """For each different text that holds boilerplate: ``host``, ``key``, ``lines`` (hashes), ``left`` (share of letters)."""
-    normal = F.struct(
-        F.filter(_normal_lines(F.col(text)), lambda x: x != "").alias("lines"),
-        content_key(F.col(text)).alias("key"),
-    )
-    with_sum = let(normal, lambda d: F.struct(
-        d["lines"].alias("lines"), d["key"].alias("key"), F.length(F.array_join(d["lines"], "")).alias("letters")))
-    lines = docs.select(
-        F.coalesce(F.col(host), F.lit("")).alias("host"),
-        F.inline(let(with_sum, lambda d: F.transform(d["lines"], lambda x: F.struct(
-            d["key"].alias("key"), _line_key(x).alias("line"), F.length(x).cast("long").alias("letters"),
-            d["letters"].cast("long").alias("all_letters"))))),
+def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``host`` and ``line`` (hash) of the lines that at least ``min_documents`` different texts of a host hold."""
+    hashes = F.transform(F.filter(_normal_lines(F.col(text)), lambda x: x != ""), _line_key)
+    lines = docs.select(F.coalesce(F.col(host), F.lit("")).alias("host"), F.xxhash64(F.col(text)).alias("text"),
+                        F.explode(F.array_distinct(hashes)).alias("line"))
+    return lines.distinct().groupBy("host", "line").count().filter(F.col("count") >= min_documents).select("host", "line")
+
+
+def shared_lines(docs: DataFrame, text: str = "text", host: str = "source",
+                 min_documents: int = MIN_DOCUMENTS, min_variety: float = MIN_VARIETY) -> DataFrame:
+    """For each different text that holds boilerplate: ``host``, ``key``, ``lines`` (hashes), ``left`` (share of letters).
+
+    Documents are told apart by what they hold besides frequent lines, so pages
+    of one template differ however much of them it fills, while copies with
+    changed words still have most word pairs of the rest in common.  Lines
+    without letters are never boilerplate.
+    """
+    frequent = stored(frequent_lines(docs, text, host, min_documents), "frequent-lines")
+    own = F.col("frequent").isNull()
+    # Equal texts repeat all their rows alike, so the shares of letters hold for any number of them.
+    texts = stored(
+        _line_rows(docs, text, host).join(frequent.withColumn("frequent", F.lit(True)), ["host", "line"], "left")
+        .groupBy("host", "key", "line", "frequent")
+        .agg(F.sum("letters").alias("letters"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
+        .groupBy("host", "key")
+        .agg(F.collect_list(F.when(~own, F.struct("line", "letters"))).alias("lines"), F.sum("letters").alias("all_letters"),
+             F.sum(F.when(own, F.col("letters")).otherwise(0)).alias("own_letters"),
+             F.min(F.when(own, F.col("smallest"))).alias("smallest"), F.max(F.when(own, F.col("largest"))).alias("largest"))
+        .filter(F.size("lines") > 0), "texts-with-frequent-lines")
+    common = (
+        texts.filter(F.col("own_letters") >= MIN_OWN * F.col("all_letters"))
+        .select("host", "smallest", "largest", F.explode("lines.line").alias("line"))
+        .groupBy("host", "line")
+        .agg(F.greatest(F.countDistinct("smallest"), F.countDistinct("largest")).alias("documents"), F.count("*").alias("texts"))
+        .filter((F.col("documents") >= min_documents) & (F.col("documents") >= min_variety * F.col("texts")))
+        .select("host", "line")
     )
-    # Equal texts repeat the same rows; they are merged here, and a repeated line of a text adds up.
     return (
-        lines.join(common.select("host", "line"), ["host", "line"])
-        .groupBy("host", "key", "line", "letters", "all_letters").agg(F.count("*").alias("found"))
-        .groupBy("host", "key", "all_letters")
-        .agg(F.collect_list("line").alias("lines"), F.sum("letters").alias("letters"))
+        texts.select("host", "key", "all_letters", F.inline("lines")).join(common, ["host", "line"])
+        .groupBy("host", "key", "all_letters").agg(F.collect_list("line").alias("lines"), F.sum("letters").alias("letters"))
         .select("host", "key", "lines", (1 - F.col("letters") / F.col("all_letters")).alias("left"))
     )
 
@@ -152,9 +157,8 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows each get their row; a null host is a host of its own; further columns
     of ``docs`` are ignored.
     """
-    common = boilerplate_lines(docs, text, host, **limits)
     # From a written table, the join can deal the copies of one text out to several tasks.
-    depleted = stored(shared_lines(docs, common, text, host).filter(F.col("left") < min_left).select(
+    depleted = stored(shared_lines(docs, text, host, **limits).filter(F.col("left") < min_left).select(
         "host", "key", F.lit(True).alias("depleted")), "depleted-texts")
     judged = docs.select(
         F.col(doc_id).alias("doc_id"),
@@ -170,8 +174,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def clean_documents(docs: DataFrame, text: str = "text", host: str = "source",
                     min_left: float = MIN_LEFT, **limits) -> DataFrame:
     """The documents that pass, without their boilerplate lines; all columns stay, ``n_chars`` follows the text."""
-    common = boilerplate_lines(docs, text, host, **limits)
-    shared = stored(shared_lines(docs, common, text, host), "shared-lines")
+    shared = stored(shared_lines(docs, text, host, **limits), "shared-lines")
     stats = text_statistics(F.col(text))
     rows = (
         docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(host), F.lit("")).alias("host"),

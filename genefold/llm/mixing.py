@@ -115,8 +115,10 @@ def plan_blocks(counted: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
     every = blocks.withColumn("epoch", F.explode(F.when(F.col("tokens") > 0, epochs).otherwise(F.array(F.lit(0)))))
     order = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(mix.seed), "block", "epoch"), "block")
     before = F.sum("block_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("block_tokens")
+    # The default budget holds every document once, also those without words that come after the last token.
+    whole = F.lit(not mix.budget) & (F.col("epoch") == 0)
     placed = every.withColumn("start", F.col("epoch") * F.col("tokens") + before).filter(
-        (F.col("start") < F.col("source_budget") * (1 - 1e-9)) | (F.col("tokens") == 0))
+        (F.col("start") < F.col("source_budget") * (1 - 1e-9)) | (F.col("tokens") == 0) | whole)
     chunk = F.when(F.col("tokens") > 0, F.least(F.lit(chunks - 1), F.floor(F.col("start") / F.col("source_budget") * chunks))).otherwise(0)
     return sources, placed.select("source", "block", "epoch", chunk.cast("int").alias("chunk"), "weight")
 

@@ -67,6 +67,11 @@ def test_same_order_each_time(sources):
     assert mixing.in_training_order(sources).columns == sources.columns
 
 
+def test_documents_without_words_are_used(spark):
+    docs = spark.createDataFrame([(0, "some words", "web")] + [(i, " ", "web") for i in range(1, 40)], "doc_id long, text string, source string")
+    assert sorted(r["row"]["doc_id"] for r in mixing.mix_documents(docs).collect()) == list(range(40))
+
+
 def test_odd_documents(odd_docs):
     rows = mixing.mix_documents(odd_docs).collect()
     assert {r["row"]["doc_id"] for r in rows} == {r["doc_id"] for r in odd_docs.collect()}

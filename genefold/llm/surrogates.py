@@ -3,7 +3,8 @@
 Mail addresses, network addresses, phone, card and social security numbers and
 titled names are replaced by made-up ones.  A surrogate depends only on the key
 and the entity, so every mention of an entity gets the same one, in every
-document.  A check over the different entities of the corpus finds surrogates
+document and however it is written.  First and last names are replaced apart,
+and a document's titled names also where they stand without their title.  A check over the different entities of the corpus finds surrogates
 that two entities share or that equal a real entity, and draws those again.
 Everything runs as DataFrame expressions.
 """
@@ -62,25 +63,73 @@ def _word(digits: Column, start: int, syllables: int, script: str) -> Column:
     return F.concat(*parts)
 
 
-def _made_name(value: Column, digits: Column) -> Column:
-    """The title, a first name if there were two names, and a made-up last name, in the same script."""
-    title = F.substring_index(value, " ", 1)
-    female = F.rtrim(title, F.lit(".")).isin(*FEMALE_TITLES)
-    last = F.substring_index(value, " ", -1)
+def _by_script(word: Column, made) -> Column:
+    return F.when(F.regexp_like(word, F.lit("^\\p{IsCyrillic}")), made("cyrillic")).when(
+        F.regexp_like(word, F.lit("^\\p{IsGreek}")), made("greek")).otherwise(made("latin"))
 
-    def full(script: str) -> Column:
-        pick = F.conv(F.substring(digits, 1, 1), 16, 10).cast("int") + 1
-        first = F.when(female, F.element_at(F.array(*map(F.lit, FIRST_NAMES[script, "female"])), pick)).otherwise(
-            F.element_at(F.array(*map(F.lit, FIRST_NAMES[script, "male"])), pick))
-        first = F.when(F.size(F.split(value, " ")) > 2, first)
-        return F.concat_ws(" ", title, first, F.initcap(_word(digits, 2, 4, script)))
 
-    return F.when(F.regexp_like(last, F.lit("^\\p{IsCyrillic}")), full("cyrillic")).when(
-        F.regexp_like(last, F.lit("^\\p{IsGreek}")), full("greek")).otherwise(full("latin"))
+def _first_name(name: Column, key: str, gender: str) -> Column:
+    """Another first name of the same script and gender."""
+
+    def pick(script: str) -> Column:
+        others = F.array_remove(F.array(*map(F.lit, FIRST_NAMES[script, gender])), name)
+        return F.element_at(others, (F.pmod(F.xxhash64(F.lit(key), name), F.size(others)) + 1).cast("int"))
+
+    return _by_script(name, pick)
+
+
+def entity_of(value: Column) -> Column:
+    """What all spellings of an entity share: the digits of a number, a mail address in lower case, a last name."""
+    kind = _kind(value)
+    return (F.when(kind == "name", F.substring_index(value, " ", -1)).when(kind == "mail", F.lower(value))
+            .when(kind == "address", value).otherwise(F.regexp_replace(value, "[^0-9]", "")))
+
+
+def _people(found: Column) -> Column:
+    """The first names of ``men`` and ``women`` and all ``names`` among the found mentions."""
+    titled = F.filter(found, lambda v: ~F.regexp_like(v, F.lit("[0-9@]")))
+
+    def first_names(titles: tuple[str, ...]) -> Column:
+        full = F.filter(titled, lambda v: (F.size(F.split(v, " ")) > 2) & F.rtrim(F.substring_index(v, " ", 1), F.lit(".")).isin(*titles))
+        return F.transform(full, lambda v: F.split(v, " ")[1])
+
+    names = F.flatten(F.transform(titled, lambda v: F.slice(F.split(v, " "), 2, 2)))
+    return F.struct(first_names(MALE_TITLES).alias("men"), first_names(FEMALE_TITLES).alias("women"), F.array_distinct(names).alias("names"))
+
+
+def _mention_pattern(names: Column) -> Column:
+    """Matches all that ``ANY`` does, and the given names without a title, alone or in a row."""
+    name = F.concat(F.lit("(?:"), F.array_join(names, "|"), F.lit(")(?!\\p{L})(?![A-Za-z0-9._%+-]*@)"))
+    return F.when(F.size(names) == 0, F.lit(ANY)).otherwise(
+        F.concat(F.lit(ANY + "|(?<!\\p{L})"), name, F.lit("(?: "), name, F.lit(")*")))
+
+
+def _replaced(value: Column, key: str, attempts: Column, people: Column) -> Column:
+    """The surrogate of one mention, written as the mention is."""
+
+    def made(entity: Column) -> Column:
+        return surrogate(entity, key, F.coalesce(F.try_element_at(attempts, entity), F.lit(0)))
+
+    def person(words: Column) -> Column:
+        titles = F.when(F.rtrim(words[0], F.lit(".")).isin(*MALE_TITLES, *FEMALE_TITLES), 1).otherwise(0)
+
+        def word(w: Column, i: Column) -> Column:
+            may_be_first = (i < F.size(words) - 1) | (F.size(words) - titles == 1)
+            return (F.when(i < titles, w).when(may_be_first & F.array_contains(people["women"], w), _first_name(w, key, "female"))
+                    .when(may_be_first & F.array_contains(people["men"], w), _first_name(w, key, "male")).otherwise(made(w)))
+
+        return F.array_join(F.transform(words, word), " ")
+
+    def in_form(digits: Column) -> Column:
+        return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(F.regexp_like(c, F.lit("^[0-9]$")), F.substring(
+            digits, F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))).otherwise(c)), "")
+
+    return F.when(~F.regexp_like(value, F.lit("[0-9@]")), let(F.split(value, " "), person)).otherwise(
+        let(made(entity_of(value)), lambda new: F.when(F.regexp_like(new, F.lit("^[0-9]+$")), in_form(new)).otherwise(new)))
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of one entity; ``attempt`` counts how often it was drawn again."""
+    """The surrogate of one entity, a last name for people; ``attempt`` counts how often it was drawn again."""
 
     def draw(digits: Column) -> Column:
         numbers = F.translate(digits, "abcdef", "135790")
@@ -92,9 +141,10 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         tail = F.array_join(F.transform(F.split(tail, ""), lambda c, i: F.when(
             F.regexp_like(c, F.lit("^[0-9]$")), F.substring(numbers, i + 20, F.lit(1))).otherwise(c)), "")
         mail = F.concat(_word(digits, 1, 4, "latin"), tail, F.lit("@"), _word(host, 1, 3, "latin"), F.lit(".example.net"))
+        last_name = _by_script(value, lambda script: F.initcap(_word(digits, 2, 4, script)))
         kind = _kind(value)
         return (F.when(kind == "mail", mail).when(kind == "address", F.concat_ws(".", *octets))
-                .when(kind == "name", _made_name(value, digits)).otherwise(same_form))
+                .when(F.regexp_like(value, F.lit("^\\p{L}+$")), last_name).otherwise(same_form))
 
     return let(F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), value), 512), draw)
 
@@ -129,7 +179,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     found = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(ANY), F.lit(0))
     mentions = stored(
         docs.select(F.inline(let(F.struct(found.alias("found"), content_key(body).alias("key")), lambda d: F.transform(
-            F.array_distinct(d["found"]), lambda v: F.struct(d["key"].alias("key"), v.alias("value")))))).distinct(), "entities")
+            F.array_distinct(d["found"]), lambda v: F.struct(d["key"].alias("key"), entity_of(v).alias("value")))))).distinct(), "entities")
     again = repeated_draws(mentions.select("value").distinct(), key)
     # From a written table, the join can deal the copies of one text out to several tasks.
     attempts = stored(mentions.join(again, "value").groupBy("key").agg(
@@ -137,13 +187,18 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     rows = docs.select(F.struct(*docs.columns).alias("row"), content_key(body).alias("key")).join(attempts, "key", "left")
     body = F.col("row")[text]
 
-    def rebuilt(values: Column) -> Column:
-        pieces = F.arrays_zip(F.split(body, ANY).alias("gap"), values.alias("value"))
-        return F.array_join(F.transform(pieces, lambda p: F.concat(p["gap"], F.when(p["value"].isNull(), F.lit("")).otherwise(
-            surrogate(p["value"], key, F.coalesce(F.try_element_at("attempts", p["value"]), F.lit(0)))))), "")
+    def rebuilt(people: Column) -> Column:
+        def joined(pattern: Column) -> Column:
+            pieces = F.arrays_zip(F.split(body, pattern).alias("gap"), F.regexp_extract_all(body, pattern, F.lit(0)).alias("value"))
+            return let(pieces, lambda all_pieces: F.struct(
+                F.array_join(F.transform(all_pieces, lambda p: F.concat(p["gap"], F.when(p["value"].isNull(), F.lit("")).otherwise(
+                    _replaced(p["value"], key, F.col("attempts"), people)))), "").alias("text"),
+                (F.size(all_pieces) - 1).alias("n")))
+
+        return let(_mention_pattern(people["names"]), joined)
 
-    changed = let(F.regexp_extract_all(body, F.lit(ANY), F.lit(0)), lambda values: F.struct(
-        F.when(F.size(values) == 0, body).otherwise(rebuilt(values)).alias("text"), F.greatest(F.size(values), F.lit(0)).alias("n")))
+    changed = let(F.regexp_extract_all(body, F.lit(ANY), F.lit(0)), lambda found: F.when(
+        F.size(found) == 0, F.struct(body.alias("text"), F.lit(0).alias("n"))).otherwise(let(_people(found), rebuilt)))
     rows = rows.select("row", F.when(body.isNotNull(), changed).alias("changed"))
     new = {text: F.col("changed.text"), "n_chars": F.length("changed.text").cast("long")}
     columns = [new.get(c, F.col("row")[c]).alias(c) for c in docs.columns if c != "n_entities"]

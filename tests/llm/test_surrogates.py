@@ -46,6 +46,21 @@ def test_replacements(private_docs):
     assert re.search(r"Госпожа [А-Я]\w+ [А-Я]\w+ и Господин [А-Я]\w+; Κύριος [Α-ΩΆ-Ώ]\w+ [Α-Ω]\w+", text[102]), text[102]
 
 
+def test_spellings_of_one_entity(spark):
+    """The people, numbers and addresses are made up."""
+    texts = ["Mr. John Smith came. Mr. Smith and Mr Smith left; John Smith, Smith and John stayed. John Smith@example.com",
+             "4000 1234 5678 9010 or 4000123456789010, (555) 010-4477 or 555.010.4477, Jo@Example.com or jo@example.com"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    people, others = [r["text"] for r in surrogates.replace_entities(docs, "k").orderBy("doc_id").collect()]
+    first, last = re.match(r"Mr\. (\w+) (\w+) came", people).groups()
+    assert people.startswith(f"Mr. {first} {last} came. Mr. {last} and Mr {last} left; {first} {last}, {last} and {first} stayed. {first} "), people
+    assert "John" not in people and "Smith" not in people and people.endswith(".example.net")
+    card, card_again, phone, phone_again, mail, mail_again = re.split(" or |, ", others)
+    assert card.replace(" ", "") == card_again != "4000123456789010"
+    assert re.sub(r"\D", "", phone) == re.sub(r"\D", "", phone_again) != "5550104477"
+    assert mail == mail_again
+
+
 def test_surrogates_never_meet(spark):
     """Short numbers leave few surrogates, so many entities draw the same one at first."""
     entities = spark.createDataFrame([(f"10.0.{i // 250}.{i % 250}",) for i in range(2000)] + [(f"555-010-{i:04}",) for i in range(3000)], "value string")

@@ -250,6 +250,36 @@ def approx_medians(cells: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFra
     )
 
 
+def sized_values(cells: DataFrame) -> DataFrame:
+    """Each cell as log2(counts per million + 1) of its sample; 0 in a sample without counts."""
+    sizes = cells.groupBy("sample_id").agg(F.sum("read_count").alias("size"))
+    share = F.when(F.col("size") > 0, 1e6 * F.col("value") / F.col("size")).otherwise(0.0)
+    return cells.join(sizes, "sample_id").select("experiment_id", "gene_id", "sample_id", F.log2(share + 1).alias("value"))
+
+
+def treatment_change(cells: DataFrame, samples: DataFrame) -> DataFrame:
+    """Mean values of treated and untreated samples per gene, their difference and its two-sample t value.
+
+    Counts are corrected for each sample's total.  Whether values vary is
+    decided by their smallest and largest, not by a rounded variance.
+    """
+    treatments = clean_samples(samples).where("known_dex").select("sample_id", "dex")
+    values = sized_values(cells.where("read_count >= 0")).join(treatments, "sample_id")
+    stats, spread = [], []
+    for side in ("trt", "untrt"):
+        value = F.when(F.col("dex") == side, F.col("value"))
+        varies = F.min(value) < F.max(value)
+        stats += [F.count(value).alias(f"n_{side}"), F.avg(value).alias(f"mean_{side}")]
+        spread += [F.when(varies, F.var_samp(value)).otherwise(0.0).alias(f"var_{side}")]
+    found = values.groupBy("experiment_id", "gene_id").agg(*stats, *spread)
+    change = F.col("mean_trt") - F.col("mean_untrt")
+    error = F.sqrt(F.col("var_trt") / F.col("n_trt") + F.col("var_untrt") / F.col("n_untrt"))
+    enough = (F.col("n_trt") >= 2) & (F.col("n_untrt") >= 2)
+    return found.select(
+        "experiment_id", "gene_id", "n_trt", "n_untrt", "mean_trt", "mean_untrt", change.alias("log_fold_change"),
+        F.when(enough & (F.greatest("var_trt", "var_untrt") > 0), change / error).alias("t"))
+
+
 def write_cells(counts: DataFrame, samples: DataFrame, out: str) -> None:
     """Valid cells partitioned by experiment to ``<out>/cells``; rejects with a reason to ``<out>/quarantine``."""
     cells = valid_cells(counts, samples).select("experiment_id", "gene_id", "sample_id", "value")
@@ -397,3 +427,8 @@ def expression_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
 def approx_gene_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median raw count per gene and experiment (bounded rank error), for very large experiments."""
     return approx_medians(_cells(spark, folder))
+
+
+def treatment_expression_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How each gene's expression differs between treated and untreated samples of an experiment."""
+    return treatment_change(_cells(spark, folder), Tables(spark, folder).expression_samples)

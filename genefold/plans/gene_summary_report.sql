@@ -1,5 +1,5 @@
 -- Summary report: distinct (gene, protein, entry, term-side GO id) rows per run, written as
--- terms LEFT-UNION-RIGHT domains; unannotated protein-coding genes dropped.
+-- terms LEFT-UNION-RIGHT domains; unannotated genes that are protein-coding or untyped dropped.
 WITH req AS (
     SELECT run_id, pos, upper(regexp_replace(requested_id, '^\s+|\s+$', '', 'g')) AS nid
     FROM gene_requests
@@ -57,4 +57,4 @@ combined AS (
 )
 SELECT DISTINCT g.run_id, g.pos, g.ensembl_id, g.gene_symbol, g.organism, g.gene_type, c.uniprot_id, c.interpro_id, c.go_id
 FROM genes g LEFT JOIN combined c ON c.ensembl_id = g.ensembl_id
-WHERE NOT (coalesce(g.gene_type = 'protein_coding', false) AND c.uniprot_id IS NULL AND c.interpro_id IS NULL)
+WHERE NOT (coalesce(g.gene_type = 'protein_coding', true) AND c.uniprot_id IS NULL AND c.interpro_id IS NULL)

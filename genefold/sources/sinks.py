@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genefold.functions.text import r_text
+from genefold.session import fresh_work_path
 from genefold.sources.tables import SCHEMAS
 from genefold.streaming.payload_ingest import run_ingest
 
@@ -27,6 +28,13 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def stored_result(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the Parquet table ``name`` of this call under the shared work folder and read it back."""
+    path = fresh_work_path(df.sparkSession, name)
+    replace_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_table(spark: SparkSession, df: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Replace the catalog table ``name`` (``database.table`` or ``table``) with ``df`` and return it as stored.
 

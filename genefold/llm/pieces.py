@@ -5,9 +5,11 @@ that spells a piece of the vocabulary, best score first and leftmost first of
 equal ones; the top pair is merged and its new neighbours join the agenda,
 until none is left.  Characters without a piece become byte pieces.
 
-No piece spans the border between a word and the white space after it, or a
-character that occurs in no longer piece.  So a text is merged part by part,
-and a Python worker remembers the ids of parts it has seen.
+No piece spans the border between a word and the white space after it, or
+between characters that no piece holds together, such as letters and
+punctuation.  So a text is merged part by part.  A Python worker remembers the
+ids of the parts it has seen, and compares those of new parts with the
+sentencepiece library's, one call for each Arrow batch.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -54,13 +57,29 @@ class MergePieces:
         #: Bytes of longer characters, which only spell something together with their neighbours.
         self.byte_of = {i: b for b, i in enumerate(self.byte_ids) if b >= 128 and self.library.is_byte(i)}
         self.spelled = [ascii_bytes.get(i, piece.replace(SPACE, " ")) for i, piece in enumerate(self.pieces)]
-        longer = [p for p in self.ids if len(p) > 1]
-        joined = "".join(map(re.escape, sorted({c for p in longer for c in p} - {SPACE})))
-        inside = any(SPACE in p.lstrip(SPACE) for p in longer)
-        self.parts = re.compile(".+" if inside else f"{SPACE}*[{joined}]+|{SPACE}+|[^{SPACE}{joined}]+", re.DOTALL)
+        self.parts = re.compile(self._part_pattern(), re.DOTALL)
         self.new: dict[str, list[int]] = {}
         self.old: dict[str, list[int]] = {}
 
+    def _part_pattern(self) -> str:
+        """Parts of a text that no piece reaches beyond: white space, then characters of one set.
+
+        The sets are the largest one whose characters share pieces, the other
+        characters of longer pieces, and the rest.
+        """
+        longer = [p.lstrip(SPACE) for p in self.ids if len(p) > 1]
+        if any(SPACE in p for p in longer):
+            return ".+"
+        sets: dict[str, set[str]] = {}
+        for piece in longer:
+            shared = set(piece).union(*[sets.get(c, ()) for c in piece])
+            if piece and len(shared) > len(sets.get(piece[0], ())):
+                sets.update(dict.fromkeys(shared, shared))
+        largest = max(sets.values(), key=len, default=set())
+        one, other = ("".join(map(re.escape, sorted(s))) for s in (largest, sets.keys() - largest))
+        classes = [f"{SPACE}*[{s}]+" for s in (one, other) if s]
+        return "|".join([*classes, f"{SPACE}+", f"[^{SPACE}{one}{other}]+"])
+
     def merge(self, part: str) -> list[int]:
         """The ids of one part of a normalised text."""
         order, symbols, end = self.order, list(part), len(part)
@@ -93,20 +112,29 @@ class MergePieces:
                 found += [self.byte_ids[b] for b in symbol.encode("utf-8")]
         return found
 
-    def _remember(self, part: str) -> list[int]:
-        found = self.old.get(part) or self.merge(part)
-        if len(part) <= LONGEST_REMEMBERED:
-            if len(self.new) >= REMEMBERED // 2:
-                self.old, self.new = self.new, {}
-            self.new[part] = found
+    def _learn(self, parts: list[str]) -> dict[str, list[int]]:
+        """The ids of parts, merged here and compared with the library's.
+
+        A line break, which no piece holds, keeps the library's leading space
+        away from the part.
+        """
+        found = {part: self.merge(part) for part in parts}
+        lead = len(self.library.encode("\n"))
+        for part, ids in zip(parts, self.library.encode(["\n" + part for part in parts])):
+            if ids[lead:] != found[part]:
+                raise ValueError(f"the sentencepiece library encodes {part[:80]!r} in another way")
         return found
 
-    def encode(self, text: str | None) -> list[int]:
-        """The ids of a text, without begin or end; none for null."""
-        ids, known, remember = [], self.new.get, self._remember
-        for part in self.parts.findall(self.library.normalize(text or "")):
-            ids += known(part) or remember(part)
-        return ids
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        """The ids of each text, without begin or end; none for null."""
+        split = [self.parts.findall(self.library.normalize(text or "")) for text in texts]
+        needed = set().union(*split)
+        known = {part: ids for part in needed if (ids := self.new.get(part) or self.old.get(part))}
+        known |= self._learn([part for part in needed if part not in known])
+        if len(self.new) >= REMEMBERED // 2:
+            self.old, self.new = self.new, {}
+        self.new.update((part, ids) for part, ids in known.items() if len(part) <= LONGEST_REMEMBERED)
+        return [list(chain.from_iterable(map(known.__getitem__, parts))) for parts in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for, without the space that encoding puts before the first word."""
@@ -138,7 +166,7 @@ def encode_pieces(text: Column, model) -> Column:
     def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _loaded(model)
         for texts in batches:
-            yield pa.array([encoder.encode(t.as_py()) for t in texts], pa.list_(pa.int32()))
+            yield pa.array(encoder.encode(texts.to_pylist()), pa.list_(pa.int32()))
 
     return F.arrow_udf(each, "array<int>")(text)
 
@@ -155,11 +183,10 @@ def decode_pieces(ids: Column, model) -> Column:
 
 
 def piece_round_trip(docs: DataFrame, path: str) -> DataFrame:
-    """Digests of every document's ids and of the text decoded from them, checked against the library.
+    """Digests of every document's ids and of the text decoded from them.
 
     One row per row of ``docs`` (repeated ones too), with doc_id, n_tokens,
-    ids_sha256 (of the decimal ids joined by commas), decoded_sha256, and
-    ``as_library``: whether the sentencepiece library gives the same ids.  Null
+    ids_sha256 (of the decimal ids joined by commas) and decoded_sha256.  Null
     and empty texts have no ids and an empty decoded text; texts of any length
     are encoded whole; an empty table gives an empty result.  Other columns of
     ``docs`` are not read.
@@ -170,14 +197,12 @@ def piece_round_trip(docs: DataFrame, path: str) -> DataFrame:
         encoder = _loaded(model)
         for texts in batches:
             rows = []
-            for text in texts:
-                ids = encoder.encode(text)
+            for ids in encoder.encode(texts.tolist()):
                 listed, decoded = ",".join(map(str, ids)), encoder.decode(ids)
-                rows.append((len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(),
-                             ids == encoder.library.encode(text or "")))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "as_library"])
+                rows.append((len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    digests = F.pandas_udf(each, "n_tokens long, ids_sha256 string, decoded_sha256 string, as_library boolean")
+    digests = F.pandas_udf(each, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     return docs.select("doc_id", digests("text").alias("d")).select("doc_id", "d.*")
 
 

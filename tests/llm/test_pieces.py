@@ -31,9 +31,10 @@ def random_texts(n: int) -> list[str]:
 def test_ids_equal_the_library(library):
     with open(PATH, "rb") as file:
         encoder = pieces.MergePieces(file.read())
-    for text in random_texts(4000):
+    texts = random_texts(4000)
+    for text, found in zip(texts, encoder.encode(texts)):
         ids = library.encode(text)
-        assert encoder.encode(text) == ids, text
+        assert found == ids, text
         assert encoder.decode(ids) == library.decode(ids), text
     pick = random.Random(8)
     for _ in range(2000):
@@ -48,7 +49,7 @@ def test_odd_documents(odd_docs, odd_texts, library):
     for r in rows:
         ids = library.encode(odd_texts[r["doc_id"]] or "")
         listed = ",".join(map(str, ids)).encode()
-        expected = (len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(library.decode(ids).encode()).hexdigest(), True)
+        expected = (len(ids), hashlib.sha256(listed).hexdigest(), hashlib.sha256(library.decode(ids).encode()).hexdigest())
         assert tuple(r)[1:] == expected, r["doc_id"]
     assert pieces.piece_round_trip(odd_docs.limit(0), PATH).count() == 0
 
@@ -64,6 +65,6 @@ def test_encoded_column_decodes(odd_docs, library):
 def test_long_runs_without_a_border(library):
     with open(PATH, "rb") as file:
         encoder = pieces.MergePieces(file.read())
-    for text in ("ab" * 50_000, " " * 30_001, "=" * 20_000, "e" * 40_001):
-        assert encoder.encode(text) == library.encode(text)
+    texts = ["ab" * 50_000, " " * 30_001, "=" * 20_000, "e" * 40_001]
+    assert encoder.encode(texts) == library.encode(texts)
     assert max(map(len, encoder.new), default=0) <= pieces.LONGEST_REMEMBERED

@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Small transducers each follow one thing in a clause: insults and threats, the
+Five small transducers each follow one thing in a clause: insults, threats, the
 person they aim at, negation, and reported speech.  Composed, they read the
-clause once and weight every insult or threat by what surrounds it, so that a
-denied or quoted insult counts less than one thrown at the reader.  Which word
-stems insult, and how strongly, is learned from labelled documents; so is the
-curve that turns the matched weight of a text into a score.
+clause once, and its score is settled where it ends: by then it is known
+whether it aims at somebody, before or after the insult, and whether it is
+somebody else's speech.  A threat at nobody scores nothing.  Which word stems
+insult, and how strongly, is learned from labelled documents; so is the curve
+that turns the summed scores of a text's clauses into one from 0 to 1.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,7 +27,7 @@ from genefold.llm.common import read_landed, stored
 
 #: Words of each class in the languages of the corpus.
 THREATS = "kill hurt destroy crush matar destruir tuer détruire töten vernichten".split()
-TARGETS = "you your yours he she they tú usted ustedes tu vous toi du ihr sie".split()
+TARGETS = "you your yours he him she her they them tú usted ustedes tu vous toi du ihr sie".split()
 NEGATIONS = "not never nobody isn't aren't nunca tampoco jamais aucun nicht kein keine niemals".split()
 REPORTS = "said says wrote called quoted dijo llamó disait écrit sagte schrieb nannte".split()
 #: What ends a clause.
@@ -38,37 +40,43 @@ STEM_LETTERS = range(3, 10)
 #: Stems kept, and how much surer than chance (log-likelihood ratio) a stem must be.
 MOST_STEMS, LEAST_EVIDENCE = 400, 12.0
 
-#: Each transducer: (state, symbol) -> (next state, factor). Other symbols leave the state alone, with factor 1.
-TARGET = {("none", "target"): ("aimed", 1.0), ("aimed", "insult"): ("aimed", 1.5), ("aimed", "threat"): ("aimed", 2.0)}
+#: Each transducer: (state, symbol) -> (next state, factor on an insult or threat). Other symbols leave the
+#: state alone, with factor 1. The first arc starts in the first state.
+INSULT = {("civil", "insult"): ("insulting", 1.0), ("insulting", "insult"): ("insulting", 1.25)}
+THREAT = {("calm", "threat"): ("threatening", 1.0), ("threatening", "insult"): ("threatening", 1.5)}
+TARGET = {("open", "target"): ("aimed", 1.0)}
 NEGATION = {("plain", "negation"): ("denied", 1.0), ("denied", "insult"): ("plain", 0.4), ("denied", "threat"): ("plain", 0.2)}
-REPORTED = {("own", "report"): ("quoted", 1.0), ("quoted", "insult"): ("quoted", 0.6), ("quoted", "threat"): ("quoted", 0.4)}
+REPORTED = {("own", "report"): ("quoted", 1.0)}
+#: What a state means at the end of the clause: factors on its insults and on its threats.
+ENDINGS = {"open": (1.0, 0.0), "aimed": (1.5, 3.0), "quoted": (0.5, 0.4)}
 SYMBOLS = ("insult", "threat", "target", "negation", "report")
 
 
-def compose(*machines: dict) -> dict:
-    """One transducer that runs all ``machines`` side by side; factors multiply.
-
-    A machine starts in the state of its first arc.
-    """
+def compose(*machines: dict) -> tuple[tuple, dict, dict]:
+    """One transducer that runs all ``machines`` side by side: its first state, arcs, and factors at the end; factors multiply."""
     start = tuple(next(iter(m))[0] for m in machines)
-    arcs, open_states = {}, [start]
+    arcs, endings, open_states = {}, {}, [start]
     while open_states:
         state = open_states.pop()
+        if state in endings:
+            continue
+        insults, threats = zip(*(ENDINGS.get(s, (1.0, 1.0)) for s in state))
+        endings[state] = math.prod(insults), math.prod(threats)
         for symbol in SYMBOLS:
             steps = [m.get((s, symbol), (s, 1.0)) for m, s in zip(machines, state)]
-            after = tuple(s for s, _ in steps)
-            if (state, symbol) not in arcs:
-                arcs[state, symbol] = (after, math.prod(f for _, f in steps))
-                open_states.append(after)
-    arcs["start"] = start
-    return arcs
+            arcs[state, symbol] = tuple(s for s, _ in steps), math.prod(f for _, f in steps)
+            open_states.append(arcs[state, symbol][0])
+    return start, arcs, endings
 
 
 class ClauseGrammar:
-    """Finds the words that matter in a text and weights its clauses."""
+    """Finds the words that matter in a text and scores its clauses.
+
+    ``stems`` have weights up to 1, for the surest insults.
+    """
 
     def __init__(self, stems: dict[str, float]):
-        self.arcs = compose(TARGET, NEGATION, REPORTED)
+        self.start, self.arcs, self.endings = compose(INSULT, THREAT, TARGET, NEGATION, REPORTED)
         self.automaton = ahocorasick.Automaton()
         for symbol, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS)):
             for word in words:
@@ -79,22 +87,28 @@ class ClauseGrammar:
             self.automaton.add_word(stop, (0, "stop", 0.0, False))
         self.automaton.make_automaton()
 
-    def weight(self, text: str | None) -> float:
-        """The summed weight of all insults and threats; 0 for null or empty text."""
+    def clause_scores(self, text: str | None) -> Iterator[float]:
+        """The score of every clause that holds an insult or a threat, in order."""
         low = (text or "").lower()
-        state, total, arcs = self.arcs["start"], 0.0, self.arcs
-        for end, (length, symbol, weight, whole) in self.automaton.iter(low):
+        state, held = self.start, {"insult": 0.0, "threat": 0.0}
+        for end, (length, symbol, weight, whole) in chain(self.automaton.iter(low), [(0, (0, "stop", 0.0, False))]):
             if symbol == "stop":
-                state = arcs["start"]
+                if held["insult"] or held["threat"]:
+                    insults, threats = self.endings[state]
+                    yield insults * held["insult"] + threats * held["threat"]
+                    held = {"insult": 0.0, "threat": 0.0}
+                state = self.start
                 continue
             start = end + 1 - length
             if start and low[start - 1].isalpha() or whole and low[end + 1 : end + 2].isalpha():
                 continue
-            state, factor = arcs[state, symbol]
-            if symbol in ("insult", "threat"):
-                # A threat needs somebody it aims at.
-                total += weight * factor if symbol == "insult" or factor >= 1.5 else 0.0
-        return total
+            state, factor = self.arcs[state, symbol]
+            if symbol in held:
+                held[symbol] += weight * factor
+
+    def weight(self, text: str | None) -> float:
+        """The summed scores of all clauses; 0 for null or empty text."""
+        return sum(self.clause_scores(text))
 
 
 def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
@@ -134,7 +148,8 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
         if len(chosen) < MOST_STEMS and not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
             odds = (row["toxic"] + 0.5) / (n_toxic + 1) / ((row["clean"] + 0.5) / (n_clean + 1))
             chosen[stem] = max(0.0, math.log(odds))
-    return chosen
+    surest = max(chosen.values(), default=0.0)
+    return {stem: weight / surest for stem, weight in chosen.items() if weight}
 
 
 def fit_curve(weights: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -197,7 +212,12 @@ def score_texts(text: Column, stems: dict[str, float], curve: tuple[float, float
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document; repeated rows each get theirs."""
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document.
+
+    Repeated rows each get theirs.  Null and empty texts have the score of a
+    text without a match; texts of any length are read whole.  Other columns are
+    ignored, and an empty table gives an empty result.
+    """
     stems, curve = train(docs, labels, sample)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score_texts(F.col("text"), stems, curve).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -11,13 +11,39 @@ from genefold.llm import toxicity
 from tests.llm.conftest import prose
 
 
-def test_what_surrounds_an_insult_counts():
-    grammar = toxicity.ClauseGrammar({"zorkle": 1.0})
-    plain = grammar.weight("What a zorkle. ")
-    assert plain == 1.0 and grammar.weight("azorkle") == 0 and grammar.weight(None) == grammar.weight("") == 0
-    assert grammar.weight("you zorkle") > plain > grammar.weight("not a zorkle") > 0
-    assert plain > grammar.weight("he wrote zorkles") or grammar.weight("she wrote: zorkle") <= plain
-    assert grammar.weight("I will destroy you") == 0 < grammar.weight("you I will destroy")
+def test_clauses_are_scored_where_they_end():
+    weight = toxicity.ClauseGrammar({"zorkle": 1.0}).weight
+    lone = weight("What a zorkle. ")
+    assert lone == 1.0 and weight("azorkle") == 0 and weight(None) == weight("") == 0
+    assert weight("you zorkle") == weight("zorkle, you") > lone
+    assert weight("I will destroy you") == weight("you I will destroy") > weight("you zorkle")
+    assert weight("I will destroy it") == 0 == weight("I will destroy it. You too.")
+    assert lone > weight("not a zorkle") > 0 and lone > weight("he said: a zorkle said so") > 0
+    assert weight("I will not hurt you") < weight("I will hurt you")
+    assert weight("I will hurt you, zorkle") > weight("I will hurt you") + weight("you zorkle")
+    assert weight("zorkle zorkle") > weight("zorkle. zorkle") == 2 * lone
+
+
+def plain_score(words: list[str]) -> float:
+    """The rules of one clause, word by word."""
+    insults = threats = 0.0
+    insulted = threatened = aimed = denied = quoted = False
+    for word in words:
+        if word == "zorkle":
+            insults += (1.25 if insulted else 1) * (1.5 if threatened else 1) * (0.4 if denied else 1)
+            insulted, denied = True, False
+        elif word == "hurt":
+            threats += 0.2 if denied else 1
+            threatened, denied = True, False
+        aimed, denied, quoted = aimed or word == "you", denied or word == "never", quoted or word == "said"
+    return (insults * (1.5 if aimed else 1) * (0.5 if quoted else 1)) + (3 * threats * (0.4 if quoted else 1) if aimed else 0)
+
+
+def test_composed_grammar_equals_plain_rules():
+    pick, grammar = random.Random(2), toxicity.ClauseGrammar({"zorkle": 1.0})
+    for _ in range(2000):
+        clauses = [[pick.choice(["zorkle", "hurt", "you", "never", "said", "tree"]) for _ in range(pick.randrange(7))] for _ in range(3)]
+        assert grammar.weight(". ".join(map(" ".join, clauses))) == pytest.approx(sum(map(plain_score, clauses))), clauses
 
 
 @pytest.fixture(scope="module")

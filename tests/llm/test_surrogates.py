@@ -71,5 +71,36 @@ def test_surrogates_never_meet(spark):
     assert not {r["made"] for r in rows} & {r["value"] for r in rows}
 
 
+def replaced(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in surrogates.replace_entities(docs, "k").orderBy("doc_id").collect()]
+
+
+def test_people_stay_apart(spark):
+    """Made-up people who share a last name, more of them than there are common first names."""
+    firsts = "John James Peter Simon Henry Frank Jack Louis Ralph Steve Tony Walter Kevin Brian Scott Roger Keith Bruce Terry Craig".split()
+    got = replaced(spark, [f"Mr. {first} Smith." for first in firsts])
+    assert len(set(got)) == len(firsts)
+    assert len({re.match(r"Mr\. [A-Z][a-z]+ ([A-Z][a-z]+)\.$", g).group(1) for g in got}) == 1
+    assert not any(first in g or "Smith" in g for first in firsts for g in got)
+
+
+def test_names_of_all_forms(spark):
+    """The people and the account are made up."""
+    got = replaced(spark, ["Dr. Clara Roe, Mr. O'Brien and Mr. Smith-Jones met Prof. Dr. Ida Lund. Smith-Jones left.", "Pay GB33 BUKB 2020 1555 5555 55 now."])
+    form = r"Dr\. [A-Z]\w+a [A-Z]\w+, Mr\. O'[A-Z]\w+ and Mr\. ([A-Z]\w+-[A-Z]\w+) met Prof\. Dr\. [A-Z]\w+a [A-Z]\w+\. \1 left\."
+    assert re.fullmatch(form, got[0]), got[0]
+    assert not re.search("Clara R|Roe|Brien|Smith|Jones|Ida|Lund", got[0])
+    assert re.fullmatch(r"Pay GB\d\d BUKB \d{4} \d{4} \d{4} \d\d now\.", got[1]) and "2020 1555" not in got[1]
+
+
+def test_long_runs(spark):
+    """Runs that made-up texts repeat thousands of times."""
+    texts = ["a@b" + ".c" * 20_000, "Mr. Smith" + " Smith" * 20_000, "1.2." * 20_000, "Mr. " * 20_000, "AB12" * 20_000, "a-" * 20_000 + "@b.c"]
+    got = replaced(spark, texts)
+    assert "Smith" not in got[1] and got[1].count(" ") == texts[1].count(" ")
+    assert not got[0].startswith("a@b.c")
+
+
 def test_empty_table(odd_docs):
     assert surrogates.replace_entities(odd_docs.limit(0), "k").count() == 0

@@ -14,7 +14,8 @@ from genefold.functions.text import display_label, log_plus, r_text
 from genefold.operators.linkage import dendrogram_leaves, merge_clusters, stored
 from genefold.operators.matrix import column_distances, exact_variance, low_median, row_zscores
 from genefold.operators.ranking import first_n_per_key, rows_at_max
-from genefold.sources.sinks import replace_table
+from genefold.session import fresh_work_path
+from genefold.sources.sinks import read_like, replace_table
 from genefold.sources.tables import Tables
 
 TOP_GENES = 50
@@ -280,19 +281,21 @@ def treatment_change(cells: DataFrame, samples: DataFrame) -> DataFrame:
         F.when(enough & (F.greatest("var_trt", "var_untrt") > 0), change / error).alias("t"))
 
 
-def write_cells(counts: DataFrame, samples: DataFrame, out: str) -> None:
+def write_cells(counts: DataFrame, samples: DataFrame, out: str) -> DataFrame:
     """Valid cells partitioned by experiment to ``<out>/cells``; rejects with a reason to ``<out>/quarantine``."""
     cells = valid_cells(counts, samples).select("experiment_id", "gene_id", "sample_id", "value")
     replace_table(cells, f"{out}/cells", ["experiment_id"])
     replace_table(rejected_cells(counts, samples), f"{out}/quarantine")
+    return read_like(cells, f"{out}/cells")
 
 
-def write_heatmap(table: DataFrame, path: str) -> None:
+def write_heatmap(table: DataFrame, path: str) -> DataFrame:
     """The heatmap table, one folder per experiment, rows ordered by gene rank and column position."""
     ordered = table.repartitionByRange("experiment_id", "gene_rank", "col_pos").sortWithinPartitions(
         "experiment_id", "gene_rank", "col_pos"
     )
     ordered.write.mode("overwrite").partitionBy("experiment_id").parquet(path)
+    return read_like(table, path)
 
 
 def write_wide_csv(wide: DataFrame, path: str) -> None:
@@ -322,9 +325,14 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
     return valid_cells(t.expression_counts, t.expression_samples)
 
 
-def load_expression_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid count cells of every experiment (counted cells of known samples), value as a double."""
-    return _cells(spark, folder).select("experiment_id", "gene_id", "sample_id", "value")
+def load_expression_cells(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Valid count cells of every experiment (counted cells of known samples), value as a double.
+
+    Stores them by experiment, and rejected ones with a reason, in the folders
+    ``cells`` and ``quarantine`` of ``out``.
+    """
+    t = Tables(spark, folder)
+    return write_cells(t.expression_counts, t.expression_samples, out or fresh_work_path(spark, "expression"))
 
 
 def gene_count_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,10 +381,14 @@ def zscore_top_genes(spark: SparkSession, folder: str) -> DataFrame:
     return top_gene_zscores(_cells(spark, folder)).select("experiment_id", "gene_id", "sample_id", "z")
 
 
-def expression_heatmap_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The heatmap's numbers: top genes labelled, logged and scaled, with sample annotations and column order."""
+def expression_heatmap_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The heatmap's numbers: top genes labelled, logged and scaled, with sample annotations and column order.
+
+    Stored at ``out``, one folder per experiment.
+    """
     t = Tables(spark, folder)
-    return heatmap_cells(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples, t.gene_catalog)
+    table = heatmap_cells(valid_cells(t.expression_counts, t.expression_samples), t.expression_samples, t.gene_catalog)
+    return write_heatmap(table, out or fresh_work_path(spark, "heatmap"))
 
 
 def sample_order(spark: SparkSession, folder: str) -> DataFrame:

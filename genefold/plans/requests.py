@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genefold.functions.text import is_gene_id, normalized_id
-from genefold.sources.sinks import replace_table, write_ordered_table
+from genefold.session import fresh_work_path
+from genefold.sources.sinks import replace_table, stored_result, write_ordered_table
 from genefold.sources.tables import Tables
 
 # Id prefix routing rules, in priority order: prefix, mart dataset, organism.
@@ -170,23 +171,25 @@ def write_request_lists(validated: DataFrame, out: str) -> None:
     write_ordered_table(keys, f"{out}/keys", ["run_id", "pos", "request_id"])
 
 
-def write_genes(genes: DataFrame, path: str) -> None:
-    """Replace the stored genes table."""
-    replace_table(genes.select("run_id", "pos", *GENE_COLUMNS), path)
-
-
 # ---------------------------------------------------------------- jobs
 
 
-def request_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request row with its normalised id, validity and first-occurrence flag."""
-    return validate_requests(Tables(spark, folder).gene_requests).drop("requested_at")
+def request_validation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every request row with its normalised id, validity and first-occurrence flag.
+
+    Stores these rows, the invalid ones and each run's key list in the folders
+    ``requests``, ``quarantine`` and ``keys`` of ``out``.
+    """
+    out = out or fresh_work_path(spark, "request_validation")
+    validated = stored_result(validate_requests(Tables(spark, folder).gene_requests).drop("requested_at"), "requests", f"{out}/requests")
+    write_request_lists(validated, out)
+    return validated
 
 
-def stage_genes(spark: SparkSession, folder: str) -> DataFrame:
-    """The gene table of every run: distinct requested ids with catalog attributes or nulls."""
+def stage_genes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The gene table of every run, stored at ``out``: distinct requested ids with catalog attributes or nulls."""
     t = Tables(spark, folder)
-    return run_genes(t.gene_requests, t.gene_catalog)
+    return stored_result(run_genes(t.gene_requests, t.gene_catalog), "genes", out)
 
 
 def gene_lookup_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,12 +198,19 @@ def gene_lookup_with_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return fill_defaults(lookup_genes(run_keys(t.gene_requests), t.gene_catalog))
 
 
-def route_ids_by_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request routed to a mart dataset and organism by its id prefix."""
+def route_ids_by_prefix(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every request routed to a mart dataset and organism by its id prefix.
+
+    Stores the routes and those that no rule matches in the folders ``routes``
+    and ``unrouted`` of ``out``.
+    """
+    out = out or fresh_work_path(spark, "route_ids_by_prefix")
     reqs = Tables(spark, folder).gene_requests.select(
         "request_id", normalized_id("requested_id").alias("normalized_id")
     )
-    return route_by_prefix(reqs)
+    routed = stored_result(route_by_prefix(reqs), "routes", f"{out}/routes")
+    replace_table(routed.where(F.col("dataset").isNull()), f"{out}/unrouted")
+    return routed
 
 
 def routed_gene_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,11 +219,6 @@ def routed_gene_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return routed_attributes(run_keys(t.gene_requests), t.gene_catalog)
 
 
-def unrouted_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests whose id matches no prefix rule."""
-    return route_ids_by_prefix(spark, folder).where(F.col("dataset").isNull())
-
-
 def interactions_for_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Interaction records touching any requested gene."""
     t = Tables(spark, folder)

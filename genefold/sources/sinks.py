@@ -28,11 +28,22 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def stored_result(df: DataFrame, name: str) -> DataFrame:
-    """Store ``df`` as the Parquet table ``name`` of this call under the shared work folder and read it back."""
-    path = fresh_work_path(df.sparkSession, name)
-    replace_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def read_like(df: DataFrame, path: str) -> DataFrame:
+    """The stored table at ``path`` with the columns and types of ``df``."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def stored_result(df: DataFrame, name: str, out: str | None = None, order: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``out`` with ``df``, its files in ``order`` if given, and read it back.
+
+    Without ``out``, every call stores its own table ``name`` under the shared work folder.
+    """
+    path = out or fresh_work_path(df.sparkSession, name)
+    if order:
+        write_ordered_table(df, path, order)
+    else:
+        replace_table(df, path)
+    return read_like(df, path)
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str, location: str | None = None) -> DataFrame:
@@ -112,7 +123,7 @@ def merge_current_payloads(spark: SparkSession, incoming: DataFrame, store: str)
     the current winner and version count per key, and its checkpoint records
     which ledger files it has read, so a merge only processes the new rows,
     merging the same input twice changes nothing, and a merge stopped
-    half-way is finished by running it again.
+    half-way is finished by running it again.  Bodies stay in the ledger.
     """
     ledger_path = f"{store}/ledger"
     append_to_ledger(spark, incoming, ledger_path)

@@ -2,8 +2,8 @@
 
 Rows may arrive in any order and in any batch split.  A stateful streaming
 aggregation keeps, per (source, gene_key, record_key), the greatest
-``(fetched_at, payload_id, body)`` among usable rows and the count of all
-rows; because ``max`` is order-independent, a late row (older clock) never
+``(fetched_at, payload_id)`` among usable rows and the count of all rows; the
+bodies stay in the landed files and are joined when the table is read. Because ``max`` is order-independent, a late row (older clock) never
 replaces a newer one and nothing is dropped for arriving late -- there is no
 watermark.  Unreadable payloads go to a quarantine file sink.  Both queries
 checkpoint under the store folder, so a restart resumes without loss or
@@ -23,7 +23,7 @@ from genefold.streaming.updates import compact_if_due, latest_updates, write_upd
 
 CURRENT_SCHEMA = (
     "source STRING, gene_key STRING, record_key STRING, "
-    "cur STRUCT<fetched_at: TIMESTAMP, payload_id: BIGINT, body: STRING>, versions BIGINT"
+    "cur STRUCT<fetched_at: TIMESTAMP, payload_id: BIGINT>, versions BIGINT"
 )
 
 
@@ -38,7 +38,7 @@ def payload_stream(spark: SparkSession, source_dir: str,
 
 def start_ingest(payloads: DataFrame, store: str, available_now: bool = True) -> list[StreamingQuery]:
     """Start the current-payload aggregation and the quarantine sink over a payload stream."""
-    winner = F.max(F.when(usable(True), F.struct("fetched_at", "payload_id", "body")))
+    winner = F.max(F.when(usable(True), F.struct("fetched_at", "payload_id")))
     current = payloads.groupBy(*KEY_COLUMNS).agg(winner.alias("cur"), F.count(F.lit(1)).alias("versions"))
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     q_current = (
@@ -59,12 +59,15 @@ def start_ingest(payloads: DataFrame, store: str, available_now: bool = True) ->
     return [q_current, q_quarantine]
 
 
-def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The current payload table as maintained by the stream."""
+def current_table(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
+    """The current payload table as maintained by the stream, with each payload's body from the landed files.
+
+    A payload that landed twice counts once.
+    """
     latest = latest_updates(spark, f"{store}/current_updates", KEY_COLUMNS, CURRENT_SCHEMA)
-    return latest.where(F.col("cur").isNotNull()).select(
-        *KEY_COLUMNS, "cur.payload_id", "cur.fetched_at", "cur.body", "versions"
-    )
+    current = latest.where(F.col("cur").isNotNull()).select(*KEY_COLUMNS, "cur.payload_id", "cur.fetched_at", "versions")
+    bodies = spark.read.schema(SCHEMAS["raw_payloads"]).parquet(source_dir).select("payload_id", "body").dropDuplicates(["payload_id"])
+    return current.join(bodies, "payload_id").select(*KEY_COLUMNS, "payload_id", "fetched_at", "body", "versions")
 
 
 def quarantine_table(spark: SparkSession, store: str) -> DataFrame:
@@ -82,7 +85,7 @@ def run_ingest(spark: SparkSession, source_dir: str, store: str,
     for q in queries:
         q.awaitTermination()
     compact_if_due(spark, f"{store}/current_updates", KEY_COLUMNS, CURRENT_SCHEMA, every=compact_every)
-    return current_table(spark, store)
+    return current_table(spark, source_dir, store)
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,20 @@ import io
 
 import pytest
 
-from genefold.plans import annotation, catalog, detail, expression, payloads, publications, requests
+from genefold.plans import (
+    annotation,
+    backlog,
+    catalog,
+    detail,
+    enrichment,
+    expression,
+    history,
+    networks,
+    payloads,
+    publications,
+    requests,
+    search_forms,
+)
 
 PYTHON_ALLOWED = {"sample_distances", "top_gene_distances", "gene_linkage_heights", "sample_linkage_heights",
                   "heatmap_cluster_order"}
@@ -19,10 +32,10 @@ SINGLE_PARTITION_ALLOWED = {"search_gene_summaries"}
 def batch_jobs() -> dict:
     """Every batch job ``(spark, folder) -> DataFrame`` of the plan modules."""
     jobs = {}
-    for module in (annotation, catalog, detail, expression, payloads, publications, requests):
+    for module in (annotation, backlog, catalog, detail, enrichment, expression, history, networks, payloads, publications, requests, search_forms):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and \
-                    list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+                    [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty] == ["spark", "folder"]:
                 jobs[name] = fn
     return jobs
 

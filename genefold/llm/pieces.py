@@ -9,7 +9,7 @@ No piece spans the border between a word and the white space after it, or
 between characters that no piece holds together, such as letters and
 punctuation.  So a text is merged part by part.  A Python worker remembers the
 ids of the parts it has seen, and compares those of new parts with the
-sentencepiece library's, one call for each Arrow batch.
+sentencepiece library's, many at a time within each Arrow batch.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
@@ -33,6 +34,8 @@ SPACE = "▁"
 #: Parts whose ids a worker remembers, and the longest part it does (together under 100 MB).
 REMEMBERED = 400_000
 LONGEST_REMEMBERED = 48
+#: Characters of text that are split into parts at a time (a longer text is, alone).
+CHARACTERS_AT_ONCE = 500_000
 
 
 class MergePieces:
@@ -125,8 +128,18 @@ class MergePieces:
                 raise ValueError(f"the sentencepiece library encodes {part[:80]!r} in another way")
         return found
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """The ids of each text, without begin or end; none for null."""
+    def encode(self, texts: Iterable[str | None]) -> Iterator[list[int]]:
+        """The ids of each text in turn, without begin or end; none for null."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text or "")
+            if size >= CHARACTERS_AT_ONCE:
+                yield from self._encode_together(waiting)
+                waiting, size = [], 0
+        yield from self._encode_together(waiting)
+
+    def _encode_together(self, texts: list[str | None]) -> Iterator[list[int]]:
         split = [self.parts.findall(self.library.normalize(text or "")) for text in texts]
         needed = set().union(*split)
         known = {part: ids for part in needed if (ids := self.new.get(part) or self.old.get(part))}
@@ -134,7 +147,8 @@ class MergePieces:
         if len(self.new) >= REMEMBERED // 2:
             self.old, self.new = self.new, {}
         self.new.update((part, ids) for part, ids in known.items() if len(part) <= LONGEST_REMEMBERED)
-        return [list(chain.from_iterable(map(known.__getitem__, parts))) for parts in split]
+        for parts in split:
+            yield list(chain.from_iterable(map(known.__getitem__, parts)))
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for, without the space that encoding puts before the first word."""
@@ -166,7 +180,9 @@ def encode_pieces(text: Column, model) -> Column:
     def each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _loaded(model)
         for texts in batches:
-            yield pa.array(encoder.encode(texts.to_pylist()), pa.list_(pa.int32()))
+            ids = [np.array(i, dtype=np.int32) for i in encoder.encode(t.as_py() for t in texts)]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.zeros(0, dtype=np.int32))
 
     return F.arrow_udf(each, "array<int>")(text)
 
@@ -197,7 +213,7 @@ def piece_round_trip(docs: DataFrame, path: str) -> DataFrame:
         encoder = _loaded(model)
         for texts in batches:
             rows = []
-            for ids in encoder.encode(texts.tolist()):
+            for ids in encoder.encode(texts):
                 listed, decoded = ",".join(map(str, ids)), encoder.decode(ids)
                 rows.append((len(ids), hashlib.sha256(listed.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])

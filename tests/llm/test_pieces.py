@@ -66,5 +66,5 @@ def test_long_runs_without_a_border(library):
     with open(PATH, "rb") as file:
         encoder = pieces.MergePieces(file.read())
     texts = ["ab" * 50_000, " " * 30_001, "=" * 20_000, "e" * 40_001]
-    assert encoder.encode(texts) == library.encode(texts)
+    assert list(encoder.encode(texts)) == library.encode(texts)
     assert max(map(len, encoder.new), default=0) <= pieces.LONGEST_REMEMBERED

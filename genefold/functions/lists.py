@@ -36,13 +36,6 @@ def collect_sorted(value: Column | str, when: Column | None = None, sort_key: Co
     return null_if_empty(F.transform(F.array_sort(pairs), lambda s: s["v"]))
 
 
-def collect_sorted_exact(value: Column | str, when: Column | None = None) -> Column:
-    """Aggregate: distinct non-null values in plain (binary) order; empty list when none."""
-    v = _col(value)
-    keep = v.isNotNull() if when is None else (v.isNotNull() & when)
-    return F.array_sort(F.collect_set(F.when(keep, v)))
-
-
 def render_list(arr: Column | str) -> Column:
     """``['a', 'b']`` text of a list; null stays null."""
     a = _col(arr)

@@ -70,11 +70,6 @@ def decode_file_safe_id(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^([^_]*)_", "$1:")
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Null for null, empty or all-white-space text."""
-    return F.when(strip_space(c) != "", _col(c))
-
-
 def _r_number(x: Column) -> Column:
     """A double as R writes it: 15 significant digits, trailing zeros dropped, and scientific notation
     (``1e+05``) only when it is narrower than the fixed form (``123456`` stays fixed)."""

@@ -6,7 +6,8 @@ smallest hash among its word runs of ``GRAM`` words, and neighbouring windows
 share it, so few cells are touched.  A window occurs at most as often as its
 smallest run, and a cell counts at least as high, so an estimate of one proves
 that the window is unique.  The second pass groups only the windows estimated
-as repeated, exactly, by their own hashes.
+as repeated, exactly: by two independent hashes of all their words, 128 bits
+together.
 """
 
 from __future__ import annotations
@@ -47,14 +48,14 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class Windows:
-    """Hashes of all word windows of a text, from sums of word hashes weighted by place."""
+    """Hashes of all word windows of a text, from sums of word hashes weighted by place; seeds give independent ones."""
 
-    def __init__(self, text: str | None, window: int):
+    def __init__(self, text: str | None, window: int, seed: int = 0):
         words = (text or "").encode("utf-8", "surrogatepass").split()
         n = self.n_words = len(words)
         self.size = max(0, n - window + 1)
         if self.size:
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=n)
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), dtype=np.uint64, count=n)
             self.sums = np.zeros(n + 1, dtype=np.uint64)
             np.cumsum(hashes * _powers(_BASE, n), out=self.sums[1:])
             self.back = _powers(_INVERSE, n)
@@ -121,7 +122,7 @@ def repeated_cells(texts: DataFrame, window: int = WINDOW) -> tuple[int, np.ndar
 def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     """``key`` and ``starts``, the sorted word places where repeated windows start, for the texts that hold any.
 
-    ``texts`` has ``key`` (long) and ``text``, each different text once.
+    ``texts`` has ``key`` (binary) and ``text``, each different text once.
     """
     spark = texts.sparkSession
     bits, bitmap = repeated_cells(texts, window)
@@ -130,7 +131,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         high = shared.value
         for batch in batches:
-            keys, hashes, starts = [], [], []
+            keys, hashes, others, starts = [], [], [], []
             for key, text in zip(batch["key"], batch["text"]):
                 w = Windows(text, window)
                 if not w.size:
@@ -141,16 +142,17 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                     twice &= (high[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
                 found = np.nonzero(twice[places])[0]
                 if found.size:
-                    keys.append(np.full(found.size, key, dtype=np.int64))
+                    keys += [key] * found.size
                     hashes.append(w.hashes(window)[found].view(np.int64))
+                    others.append(Windows(text, window, seed=1).hashes(window)[found].view(np.int64))
                     starts.append(found.astype(np.int32))
             if keys:
-                yield pd.DataFrame({"key": np.concatenate(keys), "hash": np.concatenate(hashes), "start": np.concatenate(starts)})
+                yield pd.DataFrame({"key": keys, "hash": np.concatenate(hashes), "other": np.concatenate(others), "start": np.concatenate(starts)})
 
-    seen = stored(texts.select("key", "text").mapInPandas(suspects, "key long, hash long, start int"), "repeated-windows")
+    seen = stored(texts.select("key", "text").mapInPandas(suspects, "key binary, hash long, other long, start int"), "repeated-windows")
     # From a written table, the join can deal the places of one frequent window out to several tasks.
-    twice = stored(seen.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"), "frequent-windows")
-    return seen.join(twice, "hash", "left_semi").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    twice = stored(seen.groupBy("hash", "other").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "frequent-windows")
+    return seen.join(twice, ["hash", "other"], "left_semi").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
 
 
 def _kept_words(text: Column, starts: Column, copied: Column, window: int) -> Column:
@@ -184,7 +186,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     are copies, so they lose every word.  Further columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                       F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("key"))
+                       F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("key"))
     copies = stored(
         rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
         .select("key", "first_id", F.lit(True).alias("copied")), "copied-texts")

@@ -79,6 +79,50 @@ def _cells(runs: np.ndarray, bits: int) -> list[np.ndarray]:
     return [(_mixed(runs, factors[row]) >> np.uint64(64 - bits)).astype(np.int64) + (row << bits) for row in range(DEPTH)]
 
 
+def _bitmap(cells: DataFrame, size: int) -> np.ndarray:
+    """One bit for each of ``size`` cells, set for those in column ``cell``; Spark packs them block by block."""
+
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for blocks in batches:
+            packed = []
+            for offsets in blocks:
+                marks = np.zeros(1 << BLOCK_BITS, dtype=bool)
+                marks[np.asarray(offsets)] = True
+                packed.append(np.packbits(marks, bitorder="little").tobytes())
+            yield pd.Series(packed, dtype=object)
+
+    blocks = (
+        cells.select(F.shiftright("cell", BLOCK_BITS).alias("block"), (F.col("cell") % (1 << BLOCK_BITS)).cast("int").alias("offset"))
+        .groupBy("block").agg(F.collect_set("offset").alias("offsets"))
+        .select("block", F.pandas_udf(pack, "binary")("offsets").alias("bitmap"))
+    )
+    bitmap = np.zeros(size // 8, dtype=np.uint8)
+    step = (1 << BLOCK_BITS) // 8
+    for row in blocks.toLocalIterator():
+        bitmap[row["block"] * step : (row["block"] + 1) * step] = np.frombuffer(row["bitmap"], dtype=np.uint8)
+    return bitmap
+
+
+def _in_bitmap(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def possible_member(keys: DataFrame) -> Column:
+    """A test of column ``key`` that holds for all keys of the table ``keys`` and for few others.
+
+    Rows that fail it need no join with the table, so their texts need not be shuffled.
+    """
+    bits = min(CELL_BITS[1], max(CELL_BITS[0], (16 * keys.count()).bit_length()))
+    cell = F.shiftrightunsigned(F.xxhash64("key"), 64 - bits)
+    shared = keys.sparkSession.sparkContext.broadcast(_bitmap(keys.select(cell.alias("cell")), 1 << bits))
+
+    def test(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for cells in batches:
+            yield pd.Series(_in_bitmap(shared.value, cells.to_numpy()))
+
+    return F.pandas_udf(test, "boolean")(cell)
+
+
 def repeated_cells(texts: DataFrame, window: int = WINDOW) -> tuple[int, np.ndarray]:
     """The merged sketch of column ``text``: its cell bits, and a bitmap of the cells that count two or more."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -96,27 +140,11 @@ def repeated_cells(texts: DataFrame, window: int = WINDOW) -> tuple[int, np.ndar
                 cells, counts = np.unique(np.concatenate(found), return_counts=True)
                 yield pd.DataFrame({"cell": cells, "seen": np.minimum(counts, 2).astype(np.int32)})
 
-    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for blocks in batches:
-            packed = []
-            for offsets in blocks:
-                marks = np.zeros(1 << BLOCK_BITS, dtype=bool)
-                marks[np.asarray(offsets)] = True
-                packed.append(np.packbits(marks, bitorder="little").tobytes())
-            yield pd.Series(packed, dtype=object)
-
     high = (
         texts.select("text").mapInPandas(sketch, "cell long, seen int")
         .groupBy("cell").agg(F.sum("seen").alias("seen")).filter("seen > 1")
-        .select(F.shiftright("cell", BLOCK_BITS).alias("block"), (F.col("cell") % (1 << BLOCK_BITS)).cast("int").alias("offset"))
-        .groupBy("block").agg(F.collect_list("offset").alias("offsets"))
-        .select("block", F.pandas_udf(pack, "binary")("offsets").alias("bitmap"))
     )
-    bitmap = np.zeros((DEPTH << bits) // 8, dtype=np.uint8)
-    step = (1 << BLOCK_BITS) // 8
-    for row in high.toLocalIterator():
-        bitmap[row["block"] * step : (row["block"] + 1) * step] = np.frombuffer(row["bitmap"], dtype=np.uint8)
-    return bits, bitmap
+    return bits, _bitmap(high, DEPTH << bits)
 
 
 def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -139,7 +167,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                 places = w.smallest_runs()
                 twice = np.ones(w.runs.size, dtype=bool)
                 for cells in _cells(w.runs, bits):
-                    twice &= (high[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+                    twice &= _in_bitmap(high, cells)
                 found = np.nonzero(twice[places])[0]
                 if found.size:
                     keys += [key] * found.size
@@ -190,11 +218,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = stored(
         rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
         .select("key", "first_id", F.lit(True).alias("copied")), "copied-texts")
-    marked = rows.join(copies, "key", "left")
+    marked = rows.withColumn("maybe", possible_member(copies.select("key")))
     # One copy of each text is enough to find its windows elsewhere.
-    once = marked.filter(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
+    first = marked.filter("maybe").join(copies, "key", "left").filter(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
+    once = marked.filter("not maybe").select("key", "text").union(first.select("key", "text"))
     # From a written table, the join can deal the copies of one text out to several tasks.
-    found = stored(repeated_windows(once.select("key", "text"), window).join(copies.select("key", "copied"), "key", "full"), "removals")
+    found = stored(repeated_windows(once, window).join(copies.select("key", "copied"), "key", "full"), "removals")
     result = rows.join(found, "key", "left").select(
         "doc_id", _kept_words(F.col("text"), F.col("starts"), F.coalesce("copied", F.lit(False)), window).alias("r"))
     return result.select("doc_id", "r.*")

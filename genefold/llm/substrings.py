@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ WINDOW = 35
 GRAM = 20
 DEPTH = 2
 #: Each row of the sketch has a power of two of cells between these exponents, about one for
-#: every two characters of text.  The largest sketch is 2 x 128 MB of bits.
+#: every six characters of text.  The largest sketch is 2 x 128 MB of bits.
 CELL_BITS = (16, 30)
 #: Cells (2 to this power) that are packed into one bitmap on the way to Spark's driver.
 BLOCK_BITS = 16
+#: Rows that a task gathers before it hands them to Spark.
+ROWS_AT_ONCE = 100_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -50,8 +53,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 class Windows:
     """Hashes of all word windows of a text, from sums of word hashes weighted by place; seeds give independent ones."""
 
-    def __init__(self, text: str | None, window: int, seed: int = 0):
-        words = (text or "").encode("utf-8", "surrogatepass").split()
+    def __init__(self, text: bytes, window: int, seed: int = 0):
+        words = text.split()
         n = self.n_words = len(words)
         self.size = max(0, n - window + 1)
         if self.size:
@@ -126,22 +129,29 @@ def possible_member(keys: DataFrame) -> Column:
 def repeated_cells(texts: DataFrame, window: int = WINDOW) -> tuple[int, np.ndarray]:
     """The merged sketch of column ``text``: its cell bits, and a bitmap of the cells that count two or more."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    bits = min(CELL_BITS[1], max(CELL_BITS[0], int(size // 2).bit_length()))
+    bits = min(CELL_BITS[1], max(CELL_BITS[0], int(size // 8).bit_length()))
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merged(found: list[np.ndarray]) -> pa.RecordBatch:
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_pydict({"cell": cells, "seen": np.minimum(counts, 2).astype(np.int32)})
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = [], 0
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                w = Windows(text, window)
+            for text in batch.column(0):
+                w = Windows(text.as_py(), window)
                 if w.size:
                     places = np.unique(w.smallest_runs())
                     found += _cells(w.runs[places], bits)
-            if found:
-                cells, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"cell": cells, "seen": np.minimum(counts, 2).astype(np.int32)})
+                    n += DEPTH * places.size
+                if n >= ROWS_AT_ONCE:
+                    yield merged(found)
+                    found, n = [], 0
+        if found:
+            yield merged(found)
 
     high = (
-        texts.select("text").mapInPandas(sketch, "cell long, seen int")
+        texts.select(F.col("text").cast("binary")).mapInArrow(sketch, "cell long, seen int")
         .groupBy("cell").agg(F.sum("seen").alias("seen")).filter("seen > 1")
     )
     return bits, _bitmap(high, DEPTH << bits)
@@ -156,28 +166,34 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     bits, bitmap = repeated_cells(texts, window)
     shared = spark.sparkContext.broadcast(bitmap)
 
-    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        high = shared.value
+    def gathered(found: list[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys = [key for key, starts, _, _ in found for _ in range(starts.size)]
+        starts, hashes, others = (np.concatenate(part) for part in list(zip(*found))[1:])
+        return pa.RecordBatch.from_pydict(
+            {"key": pa.array(keys, pa.binary()), "hash": hashes.view(np.int64), "other": others.view(np.int64), "start": starts.astype(np.int32)})
+
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        high, found, n = shared.value, [], 0
         for batch in batches:
-            keys, hashes, others, starts = [], [], [], []
-            for key, text in zip(batch["key"], batch["text"]):
-                w = Windows(text, window)
+            for key, text in zip(batch.column(0), batch.column(1)):
+                w = Windows(text.as_py(), window)
                 if not w.size:
                     continue
                 places = w.smallest_runs()
                 twice = np.ones(w.runs.size, dtype=bool)
                 for cells in _cells(w.runs, bits):
                     twice &= _in_bitmap(high, cells)
-                found = np.nonzero(twice[places])[0]
-                if found.size:
-                    keys += [key] * found.size
-                    hashes.append(w.hashes(window)[found].view(np.int64))
-                    others.append(Windows(text, window, seed=1).hashes(window)[found].view(np.int64))
-                    starts.append(found.astype(np.int32))
-            if keys:
-                yield pd.DataFrame({"key": keys, "hash": np.concatenate(hashes), "other": np.concatenate(others), "start": np.concatenate(starts)})
-
-    seen = stored(texts.select("key", "text").mapInPandas(suspects, "key binary, hash long, other long, start int"), "repeated-windows")
+                starts = np.nonzero(twice[places])[0]
+                if starts.size:
+                    found.append((key.as_py(), starts, w.hashes(window)[starts], Windows(text.as_py(), window, seed=1).hashes(window)[starts]))
+                    n += starts.size
+                if n >= ROWS_AT_ONCE:
+                    yield gathered(found)
+                    found, n = [], 0
+        if found:
+            yield gathered(found)
+
+    seen = stored(texts.select("key", F.col("text").cast("binary")).mapInArrow(suspects, "key binary, hash long, other long, start int"), "repeated-windows")
     # From a written table, the join can deal the places of one frequent window out to several tasks.
     twice = stored(seen.groupBy("hash", "other").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "frequent-windows")
     return seen.join(twice, ["hash", "other"], "left_semi").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,25 +111,39 @@ def _in_bitmap(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def possible_member(keys: DataFrame) -> Column:
-    """A test of column ``key`` that holds for all keys of the table ``keys`` and for few others.
+class KeyFilter:
+    """A bitmap that holds for column ``key`` of all rows of a table and for few others.
 
-    Rows that fail it need no join with the table, so their texts need not be shuffled.
+    Rows that it does not hold for need no join with the table, so their texts
+    need not be shuffled.
     """
-    bits = min(CELL_BITS[1], max(CELL_BITS[0], (16 * keys.count()).bit_length()))
-    cell = F.shiftrightunsigned(F.xxhash64("key"), 64 - bits)
-    shared = keys.sparkSession.sparkContext.broadcast(_bitmap(keys.select(cell.alias("cell")), 1 << bits))
 
-    def test(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for cells in batches:
-            yield pd.Series(_in_bitmap(shared.value, cells.to_numpy()))
+    def __init__(self, keys: DataFrame):
+        bits = min(CELL_BITS[1], max(CELL_BITS[0], (16 * keys.count()).bit_length()))
+        self.cell = F.shiftrightunsigned(F.xxhash64("key"), 64 - bits)
+        self.shared = keys.sparkSession.sparkContext.broadcast(_bitmap(keys.select(self.cell.alias("cell")), 1 << bits))
 
-    return F.pandas_udf(test, "boolean")(cell)
+    def holds(self) -> Column:
+        shared = self.shared
 
+        def test(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for cells in batches:
+                yield pd.Series(_in_bitmap(shared.value, cells.to_numpy()))
 
-def repeated_cells(texts: DataFrame, window: int = WINDOW) -> tuple[int, np.ndarray]:
+        return F.pandas_udf(test, "boolean")(self.cell)
+
+
+def _each_once(batch: pa.RecordBatch, copied: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Key and text of the rows that have no ``cell``, or one that is not set in the bitmap ``copied``."""
+    cells = batch.column("cell")
+    left_out = _in_bitmap(copied, cells.fill_null(0).to_numpy()) & cells.is_valid().to_numpy(zero_copy_only=False)
+    for i in np.nonzero(~left_out)[0].tolist():
+        yield batch.column("key")[i].as_py(), batch.column("text")[i].as_py()
+
+
+def repeated_cells(texts: DataFrame, copied: Broadcast, window: int = WINDOW) -> tuple[int, np.ndarray]:
     """The merged sketch of column ``text``: its cell bits, and a bitmap of the cells that count two or more."""
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(CELL_BITS[1], max(CELL_BITS[0], int(size // 8).bit_length()))
 
     def merged(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -138,8 +153,8 @@ def repeated_cells(texts: DataFrame, window: int = WINDOW) -> tuple[int, np.ndar
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = [], 0
         for batch in batches:
-            for text in batch.column(0):
-                w = Windows(text.as_py(), window)
+            for _, text in _each_once(batch, copied.value):
+                w = Windows(text, window)
                 if w.size:
                     places = np.unique(w.smallest_runs())
                     found += _cells(w.runs[places], bits)
@@ -151,19 +166,20 @@ def repeated_cells(texts: DataFrame, window: int = WINDOW) -> tuple[int, np.ndar
             yield merged(found)
 
     high = (
-        texts.select(F.col("text").cast("binary")).mapInArrow(sketch, "cell long, seen int")
+        texts.mapInArrow(sketch, "cell long, seen int")
         .groupBy("cell").agg(F.sum("seen").alias("seen")).filter("seen > 1")
     )
     return bits, _bitmap(high, DEPTH << bits)
 
 
-def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW) -> DataFrame:
     """``key`` and ``starts``, the sorted word places where repeated windows start, for the texts that hold any.
 
-    ``texts`` has ``key`` (binary) and ``text``, each different text once.
+    ``texts`` has ``key`` and ``text`` (both binary), and ``cell``: rows whose cell is set in the bitmap
+    ``copied`` are left out, and the others hold each different text once.
     """
     spark = texts.sparkSession
-    bits, bitmap = repeated_cells(texts, window)
+    bits, bitmap = repeated_cells(texts, copied, window)
     shared = spark.sparkContext.broadcast(bitmap)
 
     def gathered(found: list[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -175,8 +191,8 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         high, found, n = shared.value, [], 0
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                w = Windows(text.as_py(), window)
+            for key, text in _each_once(batch, copied.value):
+                w = Windows(text, window)
                 if not w.size:
                     continue
                 places = w.smallest_runs()
@@ -185,7 +201,9 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                     twice &= _in_bitmap(high, cells)
                 starts = np.nonzero(twice[places])[0]
                 if starts.size:
-                    found.append((key.as_py(), starts, w.hashes(window)[starts], Windows(text.as_py(), window, seed=1).hashes(window)[starts]))
+                    hashes = w.hashes(window)[starts]
+                    del w, places, twice, cells
+                    found.append((key, starts, hashes, Windows(text, window, seed=1).hashes(window)[starts]))
                     n += starts.size
                 if n >= ROWS_AT_ONCE:
                     yield gathered(found)
@@ -193,7 +211,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         if found:
             yield gathered(found)
 
-    seen = stored(texts.select("key", F.col("text").cast("binary")).mapInArrow(suspects, "key binary, hash long, other long, start int"), "repeated-windows")
+    seen = stored(texts.mapInArrow(suspects, "key binary, hash long, other long, start int"), "repeated-windows")
     # From a written table, the join can deal the places of one frequent window out to several tasks.
     twice = stored(seen.groupBy("hash", "other").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "frequent-windows")
     return seen.join(twice, ["hash", "other"], "left_semi").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
@@ -234,12 +252,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = stored(
         rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
         .select("key", "first_id", F.lit(True).alias("copied")), "copied-texts")
-    marked = rows.withColumn("maybe", possible_member(copies.select("key")))
-    # One copy of each text is enough to find its windows elsewhere.
-    first = marked.filter("maybe").join(copies, "key", "left").filter(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
-    once = marked.filter("not maybe").select("key", "text").union(first.select("key", "text"))
+    # One copy of each text is enough to find its windows elsewhere.  Only texts that may have copies are joined to choose it.
+    known = KeyFilter(copies.select("key"))
+    first = rows.filter(known.holds()).join(copies, "key", "left").filter(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
+    content = F.col("text").cast("binary").alias("text")
+    once = rows.select("key", content, known.cell.alias("cell")).union(first.select("key", content, F.lit(None).cast("long")))
     # From a written table, the join can deal the copies of one text out to several tasks.
-    found = stored(repeated_windows(once, window).join(copies.select("key", "copied"), "key", "full"), "removals")
+    found = stored(repeated_windows(once, known.shared, window).join(copies.select("key", "copied"), "key", "full"), "removals")
     result = rows.join(found, "key", "left").select(
         "doc_id", _kept_words(F.col("text"), F.col("starts"), F.coalesce("copied", F.lit(False)), window).alias("r"))
     return result.select("doc_id", "r.*")

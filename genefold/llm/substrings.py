@@ -12,7 +12,7 @@ together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from genefold.llm.common import read_landed, stored
 
@@ -35,6 +36,8 @@ CELL_BITS = (16, 30)
 BLOCK_BITS = 16
 #: Rows that a task gathers before it hands them to Spark.
 ROWS_AT_ONCE = 100_000
+#: Bytes of remaining text that a task hands to Spark together (a longer text goes alone).
+BYTES_AT_ONCE = 4_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -217,26 +220,36 @@ def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW)
     return seen.join(twice, ["hash", "other"], "left_semi").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
 
 
-def _kept_words(text: Column, starts: Column, copied: Column, window: int) -> Column:
-    def each(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, places, copies in batches:
-            rows = []
-            for text, at, copy in zip(texts, places, copies):
-                words = (text or "").encode("utf-8", "surrogatepass").split()
-                n = len(words)
-                if copy and n >= window:
-                    rows.append((n, n, ""))
-                elif at is None or not len(at):
-                    rows.append((n, 0, b" ".join(words).decode("utf-8", "surrogatepass")))
-                else:
-                    edges = np.zeros(n + 1, dtype=np.int32)
-                    np.add.at(edges, at, 1)
-                    np.add.at(edges, np.asarray(at) + window, -1)
-                    kept = np.nonzero(np.cumsum(edges[:n]) == 0)[0].tolist()
-                    rows.append((n, n - len(kept), b" ".join([words[i] for i in kept]).decode("utf-8", "surrogatepass")))
-            yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
-
-    return F.pandas_udf(each, "n_words long, n_removed long, kept string")(text, starts, copied)
+def _kept_words(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From doc_id, text, starts and copied to doc_id, n_words, n_removed and the words left."""
+
+    def one(text: bytes, starts: np.ndarray | None, copied: bool) -> tuple[int, int, bytes]:
+        words = text.split()
+        n = len(words)
+        if copied and n >= window:
+            return n, n, b""
+        if starts is None or not len(starts):
+            return n, 0, b" ".join(words)
+        edges = np.zeros(n + 1, dtype=np.int32)
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, starts + window, -1)
+        kept = np.nonzero(np.cumsum(edges[:n]) == 0)[0].tolist()
+        return n, n - len(kept), b" ".join([words[i] for i in kept])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, places, copies = batch.columns
+            rows, size = [], 0
+            for i in range(len(texts)):
+                starts = places[i].values.to_numpy() if places[i].is_valid else None
+                rows.append(one(texts[i].as_py(), starts, copies[i].as_py()))
+                size += len(rows[-1][2])
+                if size >= BYTES_AT_ONCE or i == len(texts) - 1:
+                    parts = [pa.array(part, kind) for part, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))]
+                    yield pa.RecordBatch.from_arrays([ids.slice(i + 1 - len(rows), len(rows)), *parts], ["doc_id", "n_words", "n_removed", "kept"])
+                    rows, size = [], 0
+
+    return each
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -259,9 +272,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     once = rows.select("key", content, known.cell.alias("cell")).union(first.select("key", content, F.lit(None).cast("long")))
     # From a written table, the join can deal the copies of one text out to several tasks.
     found = stored(repeated_windows(once, known.shared, window).join(copies.select("key", "copied"), "key", "full"), "removals")
-    result = rows.join(found, "key", "left").select(
-        "doc_id", _kept_words(F.col("text"), F.col("starts"), F.coalesce("copied", F.lit(False)), window).alias("r"))
-    return result.select("doc_id", "r.*")
+    result = rows.join(found, "key", "left").select("doc_id", content, "starts", F.coalesce("copied", F.lit(False)).alias("copied"))
+    columns = StructType([result.schema["doc_id"]]).add("n_words", "long").add("n_removed", "long").add("kept", "binary")
+    return result.mapInArrow(_kept_words(window), columns).withColumn("kept", F.col("kept").cast("string"))
 
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:

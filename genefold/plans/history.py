@@ -1,12 +1,14 @@
-"""How a gene's attributes changed over the payloads that landed."""
+"""How landed annotation changed over time: versions of a gene's attributes, and runs that are out of date."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from genefold.functions.text import is_gene_id
 from genefold.plans.payloads import gene_attributes
-from genefold.sources.payloads import usable
+from genefold.plans.requests import run_keys
+from genefold.sources.payloads import KEY_COLUMNS, usable
 from genefold.sources.tables import Tables
 
 ATTRIBUTES = ["gene_symbol", "organism", "description", "gene_type", "chromosome", "strand", "start", "end"]
@@ -45,6 +47,47 @@ def attribute_versions(payloads: DataFrame) -> DataFrame:
         F.lead(start).over(Window.partitionBy("gene_key").orderBy("version")).alias("valid_to"), "payloads", "values.*")
 
 
+def outdated_spans(payloads: DataFrame) -> DataFrame:
+    """The spans of time in which a key's current payload was missing or had another body than today.
+
+    A span starts at ``then_at`` (null: before the first payload) and ends just
+    before ``until``.  Bodies are compared by digest, so none is shuffled.
+    """
+    body = F.struct("payload_id", F.sha2("body", 256).alias("digest"))
+    versions = payloads.where(usable(True)).groupBy(*KEY_COLUMNS, "fetched_at").agg(F.max(body).alias("body"))
+    key = Window.partitionBy(*KEY_COLUMNS)
+    order = key.orderBy("fetched_at")
+    placed = versions.select(
+        *KEY_COLUMNS, "fetched_at", F.col("body.digest").alias("digest"),
+        F.max(F.struct("fetched_at", "body.digest")).over(key).alias("now"),
+        F.lag("fetched_at").over(order).alias("before"), F.lead("fetched_at").over(order).alias("until"))
+    changed = placed.where(~F.col("digest").eqNullSafe(F.col("now.digest"))).select(
+        *KEY_COLUMNS, F.lit("changed").alias("change"), F.col("fetched_at").alias("then_at"), F.col("now.fetched_at").alias("now_at"), "until")
+    added = placed.where(F.col("before").isNull()).select(
+        *KEY_COLUMNS, F.lit("added"), F.lit(None).cast("timestamp"), "now.fetched_at", "fetched_at")
+    return changed.union(added)
+
+
+def annotation_changes(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Payloads of each run's genes that were added or got another body after the run's last request.
+
+    Runs only meet the spans in which a key was out of date, of which one at
+    most holds a run's time.
+    """
+    times = requests.groupBy("run_id").agg(F.max("requested_at").alias("asked_at"))
+    genes = run_keys(requests).where(is_gene_id("ensembl_id")).select("run_id", "ensembl_id").join(times, "run_id")
+    spans = outdated_spans(payloads)
+    within = (F.col("asked_at") < F.col("until")) & (F.col("then_at").isNull() | (F.col("then_at") <= F.col("asked_at")))
+    return genes.join(spans, (genes.ensembl_id == spans.gene_key) & within).select(
+        "run_id", "ensembl_id", "source", "record_key", "change", "then_at", "now_at")
+
+
+def run_annotation_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What was added to or changed in the annotation of each run's genes since the run was requested."""
+    t = Tables(spark, folder)
+    return annotation_changes(t.gene_requests, t.raw_payloads)
+
+
 def gene_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each gene's landed attributes, from when until when it was current."""
     return attribute_versions(Tables(spark, folder).raw_payloads)

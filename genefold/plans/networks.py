@@ -1,13 +1,16 @@
-"""How the genes of a run hang together by reported interactions."""
+"""How the genes of a run hang together by reported interactions, and which other genes they point to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genefold.functions.statistics import hypergeometric_tail
 from genefold.functions.text import is_gene_id
 from genefold.operators.components import connected_components
+from genefold.plans.enrichment import adjusted_p_values
 from genefold.plans.requests import run_keys
+from genefold.sources.sinks import stored_result
 from genefold.sources.tables import Tables
 
 
@@ -51,3 +54,31 @@ def run_interaction_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of each run's valid genes that reported interactions connect."""
     t = Tables(spark, folder)
     return interaction_groups(run_keys(t.gene_requests).where(is_gene_id("ensembl_id")), t.interactions)
+
+
+def linking_genes(genes: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Genes outside a run with partners in it, and how likely chance alone gives them that many.
+
+    ``genes`` holds distinct (run_id, ensembl_id).  Probabilities are computed
+    once per distinct set of counts, which many genes share.
+    """
+    ends = interactions.where("gene_a <> gene_b").select(
+        F.explode(F.array(F.struct("gene_a", "gene_b"), F.struct(F.col("gene_b").alias("gene_a"), F.col("gene_a").alias("gene_b")))).alias("link"))
+    links = stored_result(ends.select(F.col("link.gene_a").alias("ensembl_id"), F.col("link.gene_b").alias("partner")).distinct(), "partners")
+    degrees = stored_result(links.groupBy("ensembl_id").agg(F.count("*").alias("partners")), "partner_counts")
+    asked = genes.select("run_id", "ensembl_id")
+    sizes = asked.join(degrees, "ensembl_id", "left_semi").groupBy("run_id").agg(F.count("*").alias("run_genes"))
+    reached = asked.join(links, "ensembl_id").groupBy("run_id", F.col("partner").alias("ensembl_id")).agg(F.count("*").alias("run_partners"))
+    outside = reached.join(asked, ["run_id", "ensembl_id"], "left_anti")
+    total = F.lit(degrees.count()).cast("bigint")
+    tests = stored_result(outside.join(sizes, "run_id").join(degrees, "ensembl_id").withColumn("others", total - 1), "linking_genes")
+    counts = ["others", "run_genes", "partners", "run_partners"]
+    known = tests.select(*counts).distinct().withColumn("p_value", hypergeometric_tail(*counts))
+    return adjusted_p_values(tests.join(known, counts), ["run_id"], "p_value", "p_adjusted").select(
+        "run_id", "ensembl_id", "run_partners", "run_genes", "partners", total.alias("network_genes"), "p_value", "p_adjusted")
+
+
+def run_linking_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes that a run left out but that interact with more of its genes than chance explains."""
+    t = Tables(spark, folder)
+    return linking_genes(run_keys(t.gene_requests).where(is_gene_id("ensembl_id")), t.interactions)

@@ -1,4 +1,4 @@
-"""Versions of a gene's attributes: returning values, equal times, any order of arrival, spans without gaps."""
+"""Versions of a gene's attributes, and runs out of date: returning values, equal times, any order of arrival."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime
 import json
 import random
 
-from genefold.plans.history import attribute_versions
+from genefold.plans.history import annotation_changes, attribute_versions
 
 SCHEMA = "payload_id long, source string, gene_key string, record_key string, fetched_at timestamp, body string"
 
@@ -45,3 +45,25 @@ def test_spans_leave_no_gaps(spark):
         assert [r.version for r in own] == list(range(1, len(own) + 1))
         assert [r.valid_to for r in own] == [r.valid_from for r in own[1:]] + [None]
         assert own[0].valid_from == landed[0][4] and sum(r.payloads for r in own) == len(landed)
+
+
+def test_changes_since_a_run(spark):
+    gene = "ENSG00000000001"
+
+    def landed(i: int, record: str, hours: int, body: str) -> tuple:
+        return (i, "go", gene, record, at(hours), body)
+
+    rows = [
+        landed(1, "back", 0, "{}"), landed(2, "back", 10, '{"a": 1}'), landed(3, "back", 20, "{}"), landed(4, "late", 10, "{}"),
+        landed(5, "same", 0, "{}"), landed(6, "same", 30, "{}"), landed(7, "tie", 10, "{}"), landed(8, "tie", 10, '{"b": 1}'),
+        landed(9, "failed", 0, "{}"), landed(10, "failed", 40, '{"error": "gone"}'), landed(11, "tie", 25, "{}")]
+    # The last row of run 2 sets its time, though its id is not a gene's.
+    requests = [(1, 1, gene, at(5)), (1, 2, gene.lower(), at(5)), (2, 1, gene, at(1)), (2, 2, "?", at(10)), (3, 1, gene, at(50)),
+                (4, 1, "ENSG00000000002", at(5))]
+    random.Random(3).shuffle(rows)
+    got = annotation_changes(
+        spark.createDataFrame(requests, "run_id long, pos int, requested_id string, requested_at timestamp"),
+        spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((r.run_id, r.record_key, r.change, r.then_at, r.now_at) for r in got) == [
+        (1, "late", "added", None, at(10)), (1, "tie", "added", None, at(25)),
+        (2, "back", "changed", at(10), at(20)), (2, "tie", "changed", at(10), at(25))]

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from math import comb
+
+import pytest
 
 from genefold.operators.components import connected_components
-from genefold.plans.networks import interaction_groups
+from genefold.plans.networks import interaction_groups, linking_genes
 
 
 def reachable(nodes, links):
@@ -55,3 +58,25 @@ def test_groups_stay_within_their_run(spark):
             beside = {b if a == gene else a for a, b in inside if gene in (a, b)}
             expected[run, gene] = (min(group), len(group), len(beside))
     assert got == expected
+
+
+def test_linking_genes_equal_a_plain_count(spark):
+    pick = random.Random(6)
+    names = [f"g{i:02d}" for i in range(25)]
+    links = [(pick.choice(names), pick.choice(names)) for _ in range(60)]
+    runs = {1: names[:8], 2: names[5:20] + ["unlinked"], 3: ["unlinked"], 4: names}
+    partners = {g: {b for a, b in links + [x[::-1] for x in links] if a == g and b != g} for g in names}
+    network = [g for g in names if partners[g]]
+    expected = {}
+    for run, held in runs.items():
+        for gene in set(network) - set(held):
+            k, n, degree, others = len(partners[gene] & set(held)), len(set(held) & set(network)), len(partners[gene]), len(network) - 1
+            if k:
+                tail = sum(comb(n, i) * comb(others - n, degree - i) for i in range(k, min(n, degree) + 1)) / comb(others, degree)
+                expected[run, gene] = (k, n, degree, len(network), pytest.approx(tail))
+    genes = spark.createDataFrame([(r, g) for r, gs in runs.items() for g in gs], "run_id long, ensembl_id string")
+    # Repeated and reversed records and self-loops change nothing.
+    for records in (links, links + [x[::-1] for x in links] + [("g01", "g01"), ("new", "new")]):
+        interactions = spark.createDataFrame([(i, *x) for i, x in enumerate(records)], "interaction_id long, gene_a string, gene_b string")
+        got = {(r.run_id, r.ensembl_id): tuple(r)[2:7] for r in linking_genes(genes, interactions).collect()}
+        assert got == expected

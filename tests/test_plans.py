@@ -16,6 +16,7 @@ from genefold.plans import (
     enrichment,
     expression,
     history,
+    neighbourhood,
     networks,
     payloads,
     publications,
@@ -32,7 +33,7 @@ SINGLE_PARTITION_ALLOWED = {"search_gene_summaries"}
 def batch_jobs() -> dict:
     """Every batch job ``(spark, folder) -> DataFrame`` of the plan modules."""
     jobs = {}
-    for module in (annotation, backlog, catalog, detail, enrichment, expression, history, networks, payloads, publications, requests, search_forms):
+    for module in (annotation, backlog, catalog, detail, enrichment, expression, history, neighbourhood, networks, payloads, publications, requests, search_forms):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and \
                     [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty] == ["spark", "folder"]:

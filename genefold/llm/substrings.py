@@ -272,7 +272,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     once = rows.select("key", content, known.cell.alias("cell")).union(first.select("key", content, F.lit(None).cast("long")))
     # From a written table, the join can deal the copies of one text out to several tasks.
     found = stored(repeated_windows(once, known.shared, window).join(copies.select("key", "copied"), "key", "full"), "removals")
-    result = rows.join(found, "key", "left").select("doc_id", content, "starts", F.coalesce("copied", F.lit(False)).alias("copied"))
+    # Texts that lose nothing stay where they were read; only the others are shuffled to meet their places.
+    losing = KeyFilter(found.select("key"))
+    marked = rows.filter(losing.holds()).join(found, "key", "left").select(
+        "doc_id", content, "starts", F.coalesce("copied", F.lit(False)).alias("copied"))
+    whole = rows.filter(~losing.holds()).select(
+        "doc_id", content, F.lit(None).cast("array<int>").alias("starts"), F.lit(False).alias("copied"))
+    result = marked.union(whole)
     columns = StructType([result.schema["doc_id"]]).add("n_words", "long").add("n_removed", "long").add("kept", "binary")
     return result.mapInArrow(_kept_words(window), columns).withColumn("kept", F.col("kept").cast("string"))
 

@@ -7,7 +7,7 @@ share it, so few cells are touched.  A window occurs at most as often as its
 smallest run, and a cell counts at least as high, so an estimate of one proves
 that the window is unique.  The second pass groups only the windows estimated
 as repeated, exactly: by two independent hashes of all their words, 128 bits
-together.
+together.  Long shared passages are grouped in stretches of several windows.
 """
 
 from __future__ import annotations
@@ -72,6 +72,10 @@ class Windows:
         sums = self.sums[width:] - self.sums[: -width]
         return _mixed(sums * self.back[: sums.size], 0xBF58476D1CE4E5B9)
 
+    def spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the words from each place in ``first`` up to the one before ``end``."""
+        return _mixed((self.sums[end] - self.sums[first]) * self.back[first], 0xBF58476D1CE4E5B9)
+
     def smallest_runs(self) -> np.ndarray:
         """For each window the place of the run with the smallest hash, the first of equal ones."""
         gram = min(GRAM, self.window)
@@ -175,49 +179,96 @@ def repeated_cells(texts: DataFrame, copied: Broadcast, window: int = WINDOW) ->
     return bits, _bitmap(high, DEPTH << bits)
 
 
+def _stretches(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First start and length of each stretch of neighbouring windows that share their smallest run."""
+    first = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1])))
+    return first, np.diff(np.append(first, places.size))
+
+
+def _spots(key: bytes, starts: np.ndarray) -> np.ndarray:
+    """A number for each place in the text ``key``."""
+    return _mixed(np.uint64(int.from_bytes(key[:8], "little")) + starts.astype(np.uint64) * np.uint64(_BASE), 0x94D049BB133111EB)
+
+
 def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW) -> DataFrame:
     """``key`` and ``starts``, the sorted word places where repeated windows start, for the texts that hold any.
 
     ``texts`` has ``key`` and ``text`` (both binary), and ``cell``: rows whose cell is set in the bitmap
     ``copied`` are left out, and the others hold each different text once.
+
+    Neighbouring windows with the same smallest run form a stretch.  A passage that texts share consists of
+    equal stretches but for its ends, so stretches are grouped first: all windows of a repeated one are repeated.
+    Single windows are then grouped for one text of each different stretch, which finds the rest.
     """
     spark = texts.sparkSession
     bits, bitmap = repeated_cells(texts, copied, window)
     shared = spark.sparkContext.broadcast(bitmap)
 
-    def gathered(found: list[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys = [key for key, starts, _, _ in found for _ in range(starts.size)]
-        starts, hashes, others = (np.concatenate(part) for part in list(zip(*found))[1:])
-        return pa.RecordBatch.from_pydict(
-            {"key": pa.array(keys, pa.binary()), "hash": hashes.view(np.int64), "other": others.view(np.int64), "start": starts.astype(np.int32)})
-
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        high, found, n = shared.value, [], 0
-        for batch in batches:
-            for key, text in _each_once(batch, copied.value):
-                w = Windows(text, window)
-                if not w.size:
-                    continue
-                places = w.smallest_runs()
-                twice = np.ones(w.runs.size, dtype=bool)
-                for cells in _cells(w.runs, bits):
-                    twice &= _in_bitmap(high, cells)
-                starts = np.nonzero(twice[places])[0]
-                if starts.size:
-                    hashes = w.hashes(window)[starts]
-                    del w, places, twice, cells
-                    found.append((key, starts, hashes, Windows(text, window, seed=1).hashes(window)[starts]))
-                    n += starts.size
-                if n >= ROWS_AT_ONCE:
-                    yield gathered(found)
-                    found, n = [], 0
-        if found:
-            yield gathered(found)
-
-    seen = stored(texts.mapInArrow(suspects, "key binary, hash long, other long, start int"), "repeated-windows")
-    # From a written table, the join can deal the places of one frequent window out to several tasks.
-    twice = stored(seen.groupBy("hash", "other").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "frequent-windows")
-    return seen.join(twice, ["hash", "other"], "left_semi").groupBy("key").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    def suspects(chosen: Callable[[bytes, bytes, Windows, np.ndarray, np.ndarray], list[np.ndarray]], columns: list[str]):
+        """A pass over the texts: ``chosen`` turns the stretches estimated as repeated into columns."""
+
+        def gathered(found: list[tuple[bytes, list[np.ndarray]]]) -> pa.RecordBatch:
+            keys = [key for key, parts in found for _ in range(parts[0].size)]
+            rows = [np.concatenate(part) for part in zip(*(parts for _, parts in found))]
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), *map(pa.array, rows)], ["key", *columns])
+
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            high, found, n = shared.value, [], 0
+            for batch in batches:
+                for key, text in _each_once(batch, copied.value):
+                    w = Windows(text, window)
+                    if not w.size:
+                        continue
+                    places = w.smallest_runs()
+                    first, length = _stretches(places)
+                    runs = w.runs[places[first]]
+                    twice = np.ones(runs.size, dtype=bool)
+                    for cells in _cells(runs, bits):
+                        twice &= _in_bitmap(high, cells)
+                    if not twice.any():
+                        continue
+                    del w.runs, places, runs
+                    parts = chosen(key, text, w, first[twice], length[twice])
+                    if parts[0].size:
+                        found.append((key, parts))
+                        n += parts[0].size
+                    if n >= ROWS_AT_ONCE:
+                        yield gathered(found)
+                        found, n = [], 0
+            if found:
+                yield gathered(found)
+
+        return each
+
+    def whole(key: bytes, text: bytes, w: Windows, first: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+        end = first + length + (window - 1)
+        return [w.spans(first, end).view(np.int64), Windows(text, window, seed=1).spans(first, end).view(np.int64),
+                _spots(key, first).view(np.int64), first.astype(np.int32), length.astype(np.int32)]
+
+    stretches = stored(texts.mapInArrow(suspects(whole, ["hash", "other", "spot", "start", "length"]),
+                                        "key binary, hash long, other long, spot long, start int, length int"), "stretches")
+    different = stored(stretches.groupBy("hash", "other").agg(F.count("*").alias("n"), F.min("spot").alias("spot")), "different-stretches")
+    spot_bits = min(CELL_BITS[1], max(CELL_BITS[0], (16 * different.count()).bit_length()))
+    # Holds for one place of each different stretch and for few others, which do no harm.
+    spots = spark.sparkContext.broadcast(
+        _bitmap(different.select(F.shiftrightunsigned("spot", 64 - spot_bits).alias("cell")), 1 << spot_bits))
+
+    def single(key: bytes, text: bytes, w: Windows, first: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+        held = _in_bitmap(spots.value, (_spots(key, first) >> np.uint64(64 - spot_bits)).astype(np.int64))
+        first, length = first[held], length[held]
+        starts = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+        if not starts.size:
+            return [starts]
+        return [w.spans(starts, starts + window).view(np.int64), Windows(text, window, seed=1).spans(starts, starts + window).view(np.int64),
+                starts.astype(np.int32)]
+
+    windows = stored(texts.mapInArrow(suspects(single, ["hash", "other", "start"]), "key binary, hash long, other long, start int"), "repeated-windows")
+    # From a written table, the joins can deal the places of one frequent window or stretch out to several tasks.
+    twice = stored(windows.groupBy("hash", "other").agg(F.count("*").alias("n")).filter("n > 1").drop("n"), "frequent-windows")
+    found = windows.join(twice, ["hash", "other"], "left_semi").select("key", "start", F.lit(1).alias("length")).union(
+        stretches.join(different.filter("n > 1"), ["hash", "other"], "left_semi").select("key", "start", "length"))
+    starts = F.flatten(F.transform(F.collect_list(F.struct("start", "length")), lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1)))
+    return found.groupBy("key").agg(F.sort_array(F.array_distinct(starts)).alias("starts"))
 
 
 def _kept_words(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

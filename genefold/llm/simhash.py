@@ -113,7 +113,8 @@ def close_links(prints: DataFrame, distance: int = MAX_DISTANCE, bucket_limit: i
     rows = prints.select("print", table.alias("t")).select(
         F.col("t.v").alias("v"), F.col("print").bitwiseAND(F.col("t.mask")).alias("key"), "print")
     crowded = rows.groupBy("v", "key").agg(F.count("*").alias("size")).filter("size > 1")
-    members = stored(rows.join(crowded, ["v", "key"]), "simhash-buckets")
+    # Every fingerprint comes once per mask, which size estimates miss: without the hint, millions of keys may be broadcast.
+    members = stored(rows.join(crowded.hint("merge"), ["v", "key"]), "simhash-buckets")
 
     def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for buckets in batches:
@@ -134,7 +135,7 @@ def close_links(prints: DataFrame, distance: int = MAX_DISTANCE, bucket_limit: i
     crowd = members.filter(F.col("size") > bucket_limit).select(
         "v", "key", "print", F.explode(reach).alias("flip")).withColumn("middle", F.col("print").bitwiseXOR(F.col("flip")))
     lowest = crowd.filter(F.bit_count("flip") <= distance // 2).groupBy("v", "key", "middle").agg(F.min("print").alias("a"))
-    regrouped = crowd.join(lowest, ["v", "key", "middle"]).filter("a <> print").select("a", F.col("print").alias("b"))
+    regrouped = crowd.join(lowest.hint("merge"), ["v", "key", "middle"]).filter("a <> print").select("a", F.col("print").alias("b"))
     return compared.union(regrouped).distinct()
 
 
@@ -154,7 +155,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     row = stored(row, "simhash-prints")
     prints = row.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(close_links(prints.select("print"), distance, bucket_limit), "a", "b")
+    links = stored(close_links(prints.select("print"), distance, bucket_limit), "simhash-links")
+    groups = connected_components(links, "a", "b")
     placed = prints.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print"))
     named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -73,6 +73,19 @@ def test_links_connect_what_pairs_connect(spark, limit):
     assert {p: root(p) for p in prints} == expected
 
 
+def test_joins_that_grow_with_the_masks_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(simhash, "stored", noted)
+    links = simhash.close_links(spark.range(100).selectExpr("id AS print"))
+    assert plans and "BroadcastExchange" not in plans[0]
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays(odd_docs, odd_texts):
     groups = plain_components({i: plain_fingerprint(t) for i, t in enumerate(odd_texts)})
     kept = simhash.keep_one_each(odd_docs)

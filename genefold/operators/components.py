@@ -16,6 +16,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     ends when a pass changes nothing.  Passes grow with the logarithm of the
     graph's size.  Only two numbers per pass reach Spark's driver; the edges of
     each pass are written to the shared work folder, which cuts the lineage.
+    Its joins are merged, never broadcast, as their tables grow with the graph.
     Edges with a null end are ignored; a node linked only to itself is its own
     component.
     """
@@ -28,12 +29,12 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         both = links.union(links.select("low", "high")).toDF("node", "other")
         lowest = both.groupBy("node").agg(F.min("other").alias("least"))
         large = (
-            both.join(lowest, "node").filter("other > node")
+            both.join(lowest.hint("merge"), "node").filter("other > node")
             .select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
         )
         lowest = large.groupBy("high").agg(F.min("low").alias("least"))
         small = (
-            large.join(lowest, "high").filter("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+            large.join(lowest.hint("merge"), "high").filter("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
             .union(lowest.select("high", "least")).distinct()
         )
         path = fresh_work_path(spark, "components")

@@ -9,7 +9,7 @@ from genefold.functions.text import file_safe_id, is_gene_id
 from genefold.plans.catalog import last_protein_hits, matched_summaries
 from genefold.plans.requests import requested_ids
 from genefold.sources.payloads import KEY_COLUMNS, usable
-from genefold.sources.tables import Tables
+from genefold.sources.tables import Tables, spread
 
 
 def needed_lookups(ids: DataFrame, catalog: DataFrame, proteins: DataFrame, summaries: DataFrame, term_links: DataFrame) -> DataFrame:
@@ -46,4 +46,5 @@ def run_fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Every lookup that the requested genes need and no usable payload answers yet."""
     t = Tables(spark, folder)
     ids = requested_ids(t.gene_requests).where(is_gene_id("ensembl_id"))
-    return fetch_backlog(needed_lookups(ids, t.gene_catalog, t.protein_catalog, t.summary_catalog, t.term_links), t.raw_payloads)
+    links = spread(t.term_links.join(ids, "ensembl_id", "left_semi"), t.term_links, "ensembl_id", "dataset")
+    return fetch_backlog(needed_lookups(ids, t.gene_catalog, t.protein_catalog, t.summary_catalog, links), t.raw_payloads)

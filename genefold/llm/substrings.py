@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from genefold.llm.common import read_landed, stored
+from genefold.llm.common import read_landed, short_batches, stored
 
 WINDOW = 35
 #: Words in the runs that stand for a window in the sketch.
@@ -54,17 +54,34 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+def _weighted_sums(hashes: np.ndarray) -> np.ndarray:
+    sums = np.zeros(hashes.size + 1, dtype=np.uint64)
+    np.cumsum(hashes * _powers(_BASE, hashes.size), out=sums[1:])
+    return sums
+
+
+def _first_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """For each stretch of ``width`` neighbouring values the place of the smallest, the first of equal ones."""
+    low, places, reach = values, np.arange(values.size), 1
+    while reach < width:
+        by = min(reach, width - reach)
+        later = low[by:] < low[:-by]
+        low, places = np.where(later, low[by:], low[:-by]), np.where(later, places[by:], places[:-by])
+        reach += by
+    return places
+
+
 class Windows:
-    """Hashes of all word windows of a text, from sums of word hashes weighted by place; seeds give independent ones."""
+    """Two independent hashes of all word windows of a text, from sums of word hashes weighted by place."""
 
-    def __init__(self, text: bytes, window: int, seed: int = 0):
+    def __init__(self, text: bytes, window: int):
         words = text.split()
         n = self.n_words = len(words)
         self.size = max(0, n - window + 1)
         if self.size:
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), dtype=np.uint64, count=n)
-            self.sums = np.zeros(n + 1, dtype=np.uint64)
-            np.cumsum(hashes * _powers(_BASE, n), out=self.sums[1:])
+            hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), dtype=np.uint64).reshape(n, 2)
+            self.sums = _weighted_sums(hashes[:, 0])
+            self.others = hashes[:, 1]
             self.back = _powers(_INVERSE, n)
             self.window = window
 
@@ -72,16 +89,16 @@ class Windows:
         sums = self.sums[width:] - self.sums[: -width]
         return _mixed(sums * self.back[: sums.size], 0xBF58476D1CE4E5B9)
 
-    def spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the words from each place in ``first`` up to the one before ``end``."""
-        return _mixed((self.sums[end] - self.sums[first]) * self.back[first], 0xBF58476D1CE4E5B9)
+    def spans(self, first: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+        """Both hashes of the words from each place in ``first`` up to the one before ``end``."""
+        return [_mixed((sums[end] - sums[first]) * self.back[first], 0xBF58476D1CE4E5B9).view(np.int64)
+                for sums in (self.sums, _weighted_sums(self.others))]
 
     def smallest_runs(self) -> np.ndarray:
         """For each window the place of the run with the smallest hash, the first of equal ones."""
         gram = min(GRAM, self.window)
         self.runs = self.hashes(gram)
-        near = np.lib.stride_tricks.sliding_window_view(self.runs, self.window - gram + 1)
-        return near.argmin(axis=1) + np.arange(self.size)
+        return _first_minima(self.runs, self.window - gram + 1)
 
 
 def _cells(runs: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -140,11 +157,16 @@ class KeyFilter:
         return F.pandas_udf(test, "boolean")(self.cell)
 
 
+def _unmarked(batch: pa.RecordBatch, bitmap: np.ndarray) -> list[int]:
+    """Places of the rows that have no ``cell``, or one that is not set in ``bitmap``."""
+    cells = batch.column("cell")
+    marked = _in_bitmap(bitmap, cells.fill_null(0).to_numpy()) & cells.is_valid().to_numpy(zero_copy_only=False)
+    return np.nonzero(~marked)[0].tolist()
+
+
 def _each_once(batch: pa.RecordBatch, copied: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
     """Key and text of the rows that have no ``cell``, or one that is not set in the bitmap ``copied``."""
-    cells = batch.column("cell")
-    left_out = _in_bitmap(copied, cells.fill_null(0).to_numpy()) & cells.is_valid().to_numpy(zero_copy_only=False)
-    for i in np.nonzero(~left_out)[0].tolist():
+    for i in _unmarked(batch, copied):
         yield batch.column("key")[i].as_py(), batch.column("text")[i].as_py()
 
 
@@ -204,7 +226,7 @@ def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW)
     bits, bitmap = repeated_cells(texts, copied, window)
     shared = spark.sparkContext.broadcast(bitmap)
 
-    def suspects(chosen: Callable[[bytes, bytes, Windows, np.ndarray, np.ndarray], list[np.ndarray]], columns: list[str]):
+    def suspects(chosen: Callable[[bytes, Windows, np.ndarray, np.ndarray], list[np.ndarray]], columns: list[str]):
         """A pass over the texts: ``chosen`` turns the stretches estimated as repeated into columns."""
 
         def gathered(found: list[tuple[bytes, list[np.ndarray]]]) -> pa.RecordBatch:
@@ -228,7 +250,7 @@ def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW)
                     if not twice.any():
                         continue
                     del w.runs, places, runs
-                    parts = chosen(key, text, w, first[twice], length[twice])
+                    parts = chosen(key, w, first[twice], length[twice])
                     if parts[0].size:
                         found.append((key, parts))
                         n += parts[0].size
@@ -240,10 +262,9 @@ def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW)
 
         return each
 
-    def whole(key: bytes, text: bytes, w: Windows, first: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+    def whole(key: bytes, w: Windows, first: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
         end = first + length + (window - 1)
-        return [w.spans(first, end).view(np.int64), Windows(text, window, seed=1).spans(first, end).view(np.int64),
-                _spots(key, first).view(np.int64), first.astype(np.int32), length.astype(np.int32)]
+        return [*w.spans(first, end), _spots(key, first).view(np.int64), first.astype(np.int32), length.astype(np.int32)]
 
     stretches = stored(texts.mapInArrow(suspects(whole, ["hash", "other", "spot", "start", "length"]),
                                         "key binary, hash long, other long, spot long, start int, length int"), "stretches")
@@ -253,14 +274,13 @@ def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW)
     spots = spark.sparkContext.broadcast(
         _bitmap(different.select(F.shiftrightunsigned("spot", 64 - spot_bits).alias("cell")), 1 << spot_bits))
 
-    def single(key: bytes, text: bytes, w: Windows, first: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
+    def single(key: bytes, w: Windows, first: np.ndarray, length: np.ndarray) -> list[np.ndarray]:
         held = _in_bitmap(spots.value, (_spots(key, first) >> np.uint64(64 - spot_bits)).astype(np.int64))
         first, length = first[held], length[held]
         starts = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
         if not starts.size:
             return [starts]
-        return [w.spans(starts, starts + window).view(np.int64), Windows(text, window, seed=1).spans(starts, starts + window).view(np.int64),
-                starts.astype(np.int32)]
+        return [*w.spans(starts, starts + window), starts.astype(np.int32)]
 
     windows = stored(texts.mapInArrow(suspects(single, ["hash", "other", "start"]), "key binary, hash long, other long, start int"), "repeated-windows")
     # From a written table, the joins can deal the places of one frequent window or stretch out to several tasks.
@@ -271,8 +291,11 @@ def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW)
     return found.groupBy("key").agg(F.sort_array(F.array_distinct(starts)).alias("starts"))
 
 
-def _kept_words(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """From doc_id, text, starts and copied to doc_id, n_words, n_removed and the words left."""
+def _kept_words(window: int, losing: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From doc_id, text, starts and copied to doc_id, n_words, n_removed and the words left.
+
+    Rows whose ``cell`` is set in the bitmap ``losing`` are left out.
+    """
 
     def one(text: bytes, starts: np.ndarray | None, copied: bool) -> tuple[int, int, bytes]:
         words = text.split()
@@ -289,15 +312,16 @@ def _kept_words(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, places, copies = batch.columns
+            ids, texts, places, copies, _ = batch.columns
+            chosen = _unmarked(batch, losing.value)
             rows, size = [], 0
-            for i in range(len(texts)):
+            for done, i in enumerate(chosen, 1):
                 starts = places[i].values.to_numpy() if places[i].is_valid else None
                 rows.append(one(texts[i].as_py(), starts, copies[i].as_py()))
                 size += len(rows[-1][2])
-                if size >= BYTES_AT_ONCE or i == len(texts) - 1:
+                if size >= BYTES_AT_ONCE or done == len(chosen):
                     parts = [pa.array(part, kind) for part, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))]
-                    yield pa.RecordBatch.from_arrays([ids.slice(i + 1 - len(rows), len(rows)), *parts], ["doc_id", "n_words", "n_removed", "kept"])
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(chosen[done - len(rows):done])), *parts], ["doc_id", "n_words", "n_removed", "kept"])
                     rows, size = [], 0
 
     return each
@@ -322,16 +346,18 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     content = F.col("text").cast("binary").alias("text")
     once = rows.select("key", content, known.cell.alias("cell")).union(first.select("key", content, F.lit(None).cast("long")))
     # From a written table, the join can deal the copies of one text out to several tasks.
-    found = stored(repeated_windows(once, known.shared, window).join(copies.select("key", "copied"), "key", "full"), "removals")
+    with short_batches(docs.sparkSession):
+        found = stored(repeated_windows(once, known.shared, window).join(copies.select("key", "copied"), "key", "full"), "removals")
     # Texts that lose nothing stay where they were read; only the others are shuffled to meet their places.
     losing = KeyFilter(found.select("key"))
     marked = rows.filter(losing.holds()).join(found, "key", "left").select(
-        "doc_id", content, "starts", F.coalesce("copied", F.lit(False)).alias("copied"))
-    whole = rows.filter(~losing.holds()).select(
-        "doc_id", content, F.lit(None).cast("array<int>").alias("starts"), F.lit(False).alias("copied"))
+        "doc_id", content, "starts", F.coalesce("copied", F.lit(False)).alias("copied"), F.lit(None).cast("long").alias("cell"))
+    # The step that writes their words picks them, so that a task holds them in one Python worker, not in two.
+    whole = rows.select(
+        "doc_id", content, F.lit(None).cast("array<int>").alias("starts"), F.lit(False).alias("copied"), losing.cell.alias("cell"))
     result = marked.union(whole)
     columns = StructType([result.schema["doc_id"]]).add("n_words", "long").add("n_removed", "long").add("kept", "binary")
-    return result.mapInArrow(_kept_words(window), columns).withColumn("kept", F.col("kept").cast("string"))
+    return result.mapInArrow(_kept_words(window, losing.shared), columns).withColumn("kept", F.col("kept").cast("string"))
 
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:

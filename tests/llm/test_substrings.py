@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from genefold.llm import substrings
+from genefold.llm.common import short_batches
 
 
 def plain_removal(texts: list[str | None], window: int) -> list[tuple[int, int, str]]:
@@ -34,3 +36,32 @@ def test_odd_documents(odd_docs, window):
 
 def test_empty_table(odd_docs):
     assert substrings.remove_repeats(odd_docs.limit(0)).count() == 0
+
+
+def test_long_texts_reach_python_in_short_batches(spark, monkeypatch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, used = spark.conf.get(name), []
+    original = substrings.repeated_windows
+
+    def watched(*args):
+        used.append(int(spark.conf.get(name)))
+        return original(*args)
+
+    monkeypatch.setattr(substrings, "repeated_windows", watched)
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    assert substrings.remove_repeats(docs).count() == 50
+    assert used and max(used) <= 500 and spark.conf.get(name) == before
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    with short_batches(spark, rows=7):
+        assert max(r.n for r in spark.range(0, 50, 1, 1).mapInArrow(sizes, "n long").collect()) == 7
+
+
+def test_texts_that_keep_all_words_pass_one_python_step(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    plan = substrings.remove_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    joined, kept = plan.rsplit("parquet", 1)  # the places of removed words are the last table read
+    assert "ArrowEvalPython" in joined and "ArrowEvalPython" not in kept

@@ -136,7 +136,7 @@ def _in_bitmap(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 class KeyFilter:
-    """A bitmap that holds for column ``key`` of all rows of a table and for few others.
+    """A bitmap that holds for the columns of all rows of a table and for few others.
 
     Rows that it does not hold for need no join with the table, so their texts
     need not be shuffled.
@@ -144,7 +144,7 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame):
         bits = min(CELL_BITS[1], max(CELL_BITS[0], (16 * keys.count()).bit_length()))
-        self.cell = F.shiftrightunsigned(F.xxhash64("key"), 64 - bits)
+        self.cell = F.shiftrightunsigned(F.xxhash64(*keys.columns), 64 - bits)
         self.shared = keys.sparkSession.sparkContext.broadcast(_bitmap(keys.select(self.cell.alias("cell")), 1 << bits))
 
     def holds(self) -> Column:
@@ -164,13 +164,13 @@ def _unmarked(batch: pa.RecordBatch, bitmap: np.ndarray) -> list[int]:
     return np.nonzero(~marked)[0].tolist()
 
 
-def _each_once(batch: pa.RecordBatch, copied: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
-    """Key and text of the rows that have no ``cell``, or one that is not set in the bitmap ``copied``."""
-    for i in _unmarked(batch, copied):
+def _each_once(batch: pa.RecordBatch, chosen: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Key and text of the rows whose ``cell`` is set in the bitmap ``chosen``."""
+    for i in np.nonzero(_in_bitmap(chosen, batch.column("cell").to_numpy()))[0].tolist():
         yield batch.column("key")[i].as_py(), batch.column("text")[i].as_py()
 
 
-def repeated_cells(texts: DataFrame, copied: Broadcast, window: int = WINDOW) -> tuple[int, np.ndarray]:
+def repeated_cells(texts: DataFrame, once: Broadcast, window: int = WINDOW) -> tuple[int, np.ndarray]:
     """The merged sketch of column ``text``: its cell bits, and a bitmap of the cells that count two or more."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(CELL_BITS[1], max(CELL_BITS[0], int(size // 8).bit_length()))
@@ -182,7 +182,7 @@ def repeated_cells(texts: DataFrame, copied: Broadcast, window: int = WINDOW) ->
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = [], 0
         for batch in batches:
-            for _, text in _each_once(batch, copied.value):
+            for _, text in _each_once(batch, once.value):
                 w = Windows(text, window)
                 if w.size:
                     places = np.unique(w.smallest_runs())
@@ -212,18 +212,18 @@ def _spots(key: bytes, starts: np.ndarray) -> np.ndarray:
     return _mixed(np.uint64(int.from_bytes(key[:8], "little")) + starts.astype(np.uint64) * np.uint64(_BASE), 0x94D049BB133111EB)
 
 
-def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW) -> DataFrame:
+def repeated_windows(texts: DataFrame, once: Broadcast, window: int = WINDOW) -> DataFrame:
     """``key`` and ``starts``, the sorted word places where repeated windows start, for the texts that hold any.
 
-    ``texts`` has ``key`` and ``text`` (both binary), and ``cell``: rows whose cell is set in the bitmap
-    ``copied`` are left out, and the others hold each different text once.
+    ``texts`` has ``key`` and ``text`` (both binary), and ``cell``: only rows whose cell is set in the bitmap
+    ``once`` count.  They hold each different text once; further copies of a text that has some do no harm.
 
     Neighbouring windows with the same smallest run form a stretch.  A passage that texts share consists of
     equal stretches but for its ends, so stretches are grouped first: all windows of a repeated one are repeated.
     Single windows are then grouped for one text of each different stretch, which finds the rest.
     """
     spark = texts.sparkSession
-    bits, bitmap = repeated_cells(texts, copied, window)
+    bits, bitmap = repeated_cells(texts, once, window)
     shared = spark.sparkContext.broadcast(bitmap)
 
     def suspects(chosen: Callable[[bytes, Windows, np.ndarray, np.ndarray], list[np.ndarray]], columns: list[str]):
@@ -237,7 +237,7 @@ def repeated_windows(texts: DataFrame, copied: Broadcast, window: int = WINDOW)
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             high, found, n = shared.value, [], 0
             for batch in batches:
-                for key, text in _each_once(batch, copied.value):
+                for key, text in _each_once(batch, once.value):
                     w = Windows(text, window)
                     if not w.size:
                         continue
@@ -337,17 +337,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                        F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("key"))
-    copies = stored(
-        rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).filter("n > 1")
-        .select("key", "first_id", F.lit(True).alias("copied")), "copied-texts")
-    # One copy of each text is enough to find its windows elsewhere.  Only texts that may have copies are joined to choose it.
-    known = KeyFilter(copies.select("key"))
-    first = rows.filter(known.holds()).join(copies, "key", "left").filter(F.col("copied").isNull() | F.col("doc_id").eqNullSafe(F.col("first_id")))
+    different = stored(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")), "different-texts")
+    copies = different.filter("n > 1").select("key", F.lit(True).alias("copied"))
+    # One copy of each text is enough to find its windows elsewhere.  The bitmap may hold for a few more copies: their
+    # windows are repeated anyway.
+    first = KeyFilter(different.select("key", "doc_id"))
     content = F.col("text").cast("binary").alias("text")
-    once = rows.select("key", content, known.cell.alias("cell")).union(first.select("key", content, F.lit(None).cast("long")))
+    once = rows.select("key", content, first.cell.alias("cell"))
     # From a written table, the join can deal the copies of one text out to several tasks.
     with short_batches(docs.sparkSession):
-        found = stored(repeated_windows(once, known.shared, window).join(copies.select("key", "copied"), "key", "full"), "removals")
+        found = stored(repeated_windows(once, first.shared, window).join(copies, "key", "full"), "removals")
     # Texts that lose nothing stay where they were read; only the others are shuffled to meet their places.
     losing = KeyFilter(found.select("key"))
     marked = rows.filter(losing.holds()).join(found, "key", "left").select(

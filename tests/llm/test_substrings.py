@@ -65,3 +65,19 @@ def test_texts_that_keep_all_words_pass_one_python_step(spark):
     plan = substrings.remove_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
     joined, kept = plan.rsplit("parquet", 1)  # the places of removed words are the last table read
     assert "ArrowEvalPython" in joined and "ArrowEvalPython" not in kept
+
+
+def test_one_copy_of_each_text_is_chosen_without_a_join(spark, monkeypatch):
+    plans = []
+    original = substrings.repeated_windows
+
+    def watched(texts, *args):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return original(texts, *args)
+
+    monkeypatch.setattr(substrings, "repeated_windows", watched)
+    texts = ["a b c d e", "a b c d e", "x a b c y z", "p q r s", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(substrings.remove_repeats(docs, window=3).collect())
+    assert [tuple(r)[1:] for r in got] == plain_removal(texts, 3)
+    assert len(plans) == 1 and "Join" not in plans[0]
